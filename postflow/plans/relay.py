@@ -171,3 +171,22 @@ def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
         F.count(F.lit(1)).alias("ratings"))
     total = ratings.agg(F.count(F.lit(1))).scalar()
     return pairs.withColumn("share", F.col("ratings") / total)
+
+
+def sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Out-of-fold predictions of a classifier learned from rated lines.
+
+    Saves the model trained on all rated lines under ``out_dir/model`` and
+    the out-of-fold accuracy under ``out_dir/accuracy``; returns
+    ``line_id, predicted`` for every distinct rated line.
+    """
+    from postflow.operators import classifier as C
+    from postflow.session import new_work_dir
+    out_dir = out_dir or new_work_dir(spark, "sentiment_classifier")
+    ratings = read_table(spark, tables_dir, "rated_lines")
+    predictions = C.out_of_fold(ratings)
+    predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
+    predictions = spark.read.parquet(f"{out_dir}/predictions")
+    C.accuracy(predictions, ratings).write.mode("overwrite").json(f"{out_dir}/accuracy")
+    C.fit(ratings).write().overwrite().save(f"{out_dir}/model")
+    return predictions
