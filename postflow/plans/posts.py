@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import format_count
 from postflow.operators import hashtags as H
+from postflow.operators import timeline as T
 from postflow.operators.filters import flag_terms, in_box, in_languages, subscription
 from postflow.operators.lines import frame_lines, post_tokens
 from postflow.sources.tables import read_table, tag_list
@@ -126,3 +127,35 @@ def approx_top_hashtags(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     counts = tags.groupBy("tag").agg(F.count(F.lit(1)).alias("n"))
     return counts.orderBy(F.desc("n"), F.asc("tag")).limit(k).select(
         "tag", F.col("n").cast("double").alias("n_est"))
+
+
+def _watched_with_time(spark, tables_dir):
+    return _watched(spark, tables_dir, keep=("post_id", "ts"))
+
+
+def hourly_hashtag_counts(spark: SparkSession, tables_dir: str, interval: str = "1 hour") -> DataFrame:
+    """Watched-hashtag occurrences per tumbling hour of creation time."""
+    return T.windowed_counts(_watched_with_time(spark, tables_dir), "ts", ("tag",), interval)
+
+
+def running_tag_history(spark: SparkSession, tables_dir: str, interval: str = "1 hour") -> DataFrame:
+    """Every watched tag's running total at the end of every interval."""
+    return T.running_totals(_watched_with_time(spark, tables_dir), "ts", ("tag",), interval)
+
+
+def top_tags_per_interval(spark: SparkSession, tables_dir: str, k: int = 10,
+                          interval: str = "1 hour") -> DataFrame:
+    """The trending history rebuilt in batch: top k running totals per interval end."""
+    return T.top_per_interval(running_tag_history(spark, tables_dir, interval), k)
+
+
+def hashtag_spike_hours(spark: SparkSession, tables_dir: str, min_count: int = 20,
+                        factor: float = 3.0) -> DataFrame:
+    """Hours in which a watched tag reaches 3 times its trailing 24-hour mean."""
+    hourly = hourly_hashtag_counts(spark, tables_dir)
+    return T.spike_hours(hourly, "tag", 24, min_count, factor)
+
+
+def late_post_report(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
+    """Per hour of creation: posts, posts ingested later than the delay, largest lag."""
+    return T.late_posts(_posts(spark, tables_dir), delay_seconds)
