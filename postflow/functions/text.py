@@ -14,9 +14,9 @@ WHITE_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
 # Words for subscription matching: optional '#' or '@', then letters, digits, '_'.
 WORD_PATTERN = r"[#@]?[\p{L}\p{N}_]+"
 # A history header: 11 hyphens, a space, the batch time, a space, 11 hyphens.
-HEADER_PATTERN = r"^-{11} (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) -{11}$"
+HEADER_PATTERN = r"^-{11} (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) -{11}\z"
 # A count in snapshot text: a base-10 integer with an optional sign.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def split_lines(text: Column) -> Column:

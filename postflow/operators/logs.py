@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.text import count_fields, header_time
+from postflow.functions.text import HEADER_PATTERN, count_fields, header_time
 
 BLOCK_LINES = 1 << 16
 
@@ -35,7 +35,7 @@ def parse_history(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
     marked = lines.select("run_id", "app", "line_no", "line",
                           header_time(F.col("line")).alias("_hdr"),
                           F.floor(F.col("line_no") / block_lines).alias("_blk"))
-    is_header = F.col("line").rlike(r"^-{11} \d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} -{11}$")
+    is_header = F.col("line").rlike(HEADER_PATTERN)
     marked = marked.withColumn("_is_hdr", is_header)
     per_block = marked.groupBy("run_id", "_blk").agg(
         F.sum(F.col("_is_hdr").cast("int")).alias("_h"),

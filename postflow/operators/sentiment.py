@@ -22,9 +22,9 @@ Plan: every per-token input is prepared inside the row as arrays (the
 modifier lists are small and become literal maps); neighbour information
 comes from shifted copies of those arrays, not from window functions. The
 tokens are then exploded once, the lexicon is joined (broadcast when its
-size allows), and one aggregation per line sums the contributions. All
-tokens of a line sit in the same partition, so the partial aggregation
-collapses them to one row per line before the only shuffle.
+size allows), and one hash aggregation per line sums the contributions.
+All tokens of a line sit in the same partition, so the partial
+aggregation collapses them to one row per line before the only shuffle.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import WHITE_SPACE
 from postflow.operators.lookup import bounded_rows, broadcast_if_small
-from postflow.operators.topics import classify_topics
+from postflow.operators.topics import TopicDictionary
 from postflow.params import DEFAULT_RULES, LABEL_NEG, LABEL_NEU, LABEL_POS, SentimentRules
 
 # ASCII punctuation, the characters of Python's string.punctuation.
@@ -46,11 +46,9 @@ _SID = "_sentiment_row"
 def scoring_tokens(line: Column) -> Column:
     """White-space pieces of 2+ characters, punctuation stripped from the ends."""
     pieces = F.filter(F.split(line, WHITE_SPACE + "+"), lambda t: F.length(t) >= 2)
-
-    def strip(t):
-        return F.regexp_replace(t, rf"^{PUNCTUATION}+|{PUNCTUATION}+$", "")
-
-    return F.transform(pieces, lambda t: F.when(F.length(strip(t)) >= 2, strip(t)).otherwise(t))
+    pairs = F.transform(pieces, lambda t: F.struct(
+        t.alias("raw"), F.regexp_replace(t, rf"^{PUNCTUATION}+|{PUNCTUATION}+$", "").alias("bare")))
+    return F.transform(pairs, lambda p: F.when(F.length(p.bare) >= 2, p.bare).otherwise(p.raw))
 
 
 def _double_map(rows) -> Column:
@@ -78,26 +76,33 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def line_contexts(line: Column, boosters: Column, negators: Column) -> list[Column]:
-    """Per-line columns the scorer needs: the token context array and marks."""
-    toks = scoring_tokens(line)
-    low = F.transform(toks, lambda t: F.lower(t))
-    boost = F.transform(low, lambda t: F.coalesce(F.try_element_at(boosters, t), F.lit(0.0)))
-    negate = F.transform(low, lambda t: F.coalesce(F.try_element_at(negators, t), F.lit(1.0)))
-    modifier = F.transform(low, lambda t: F.map_contains_key(boosters, t) | F.map_contains_key(negators, t))
-    caps = F.transform(toks, lambda t: (F.upper(t) == t) & (F.lower(t) != t))
+def line_contexts(df: DataFrame, line_col: str, boosters: Column, negators: Column) -> DataFrame:
+    """``df`` with the per-line columns the scorer needs.
+
+    The token arrays are built in successive projections, each array once,
+    so no array expression is repeated inside another.
+    """
+    line = F.col(line_col)
+    staged = df.withColumn("_toks", scoring_tokens(line))
+    staged = staged.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
+    staged = staged.select(
+        "*",
+        F.transform("_low", lambda t: F.coalesce(F.try_element_at(boosters, t), F.lit(0.0))).alias("_boost"),
+        F.transform("_low", lambda t: F.coalesce(F.try_element_at(negators, t), F.lit(1.0))).alias("_neg"),
+        F.transform("_toks", lambda t: (F.upper(t) == t) & (F.lower(t) != t)).alias("_caps"),
+        F.array_position("_low", "but").cast("int").alias("_but"),
+        F.least(_count_char(line, "!"), F.lit(4)).alias("_excl"),
+        _count_char(line, "?").alias("_quest"))
+    modifier = F.transform("_low", lambda t: F.map_contains_key(boosters, t) | F.map_contains_key(negators, t))
+    boost, negate = F.col("_boost"), F.col("_neg")
     context = F.arrays_zip(
-        low.alias("w"), caps.alias("caps"), modifier.alias("mod"),
+        F.col("_low").alias("w"), F.col("_caps").alias("caps"), modifier.alias("mod"),
         _shift(boost, 1, 0.0).alias("b1"), _shift(negate, 1, 1.0).alias("m1"),
         _shift(boost, 2, 0.0).alias("b2"), _shift(negate, 2, 1.0).alias("m2"),
         _shift(boost, 3, 0.0).alias("b3"), _shift(negate, 3, 1.0).alias("m3"))
-    return [
-        context.alias("_ctx"),
-        F.exists(caps, lambda c: ~c).alias("_cap_diff"),
-        F.array_position(low, "but").cast("int").alias("_but"),
-        F.least(_count_char(line, "!"), F.lit(4)).alias("_excl"),
-        _count_char(line, "?").alias("_quest"),
-    ]
+    return staged.select(
+        *df.columns, context.alias("_ctx"), F.exists("_caps", lambda c: ~c).alias("_cap_diff"),
+        "_but", "_excl", "_quest")
 
 
 def _contribution(rules: SentimentRules) -> Column:
@@ -124,27 +129,47 @@ def compound_from_sum(total: Column, excl: Column, quest: Column,
     return F.round(s / F.sqrt(s * s + F.lit(rules.alpha)), 4)
 
 
-def score_sentiment(df: DataFrame, line_col: str, lexicon: DataFrame, modifiers: DataFrame,
-                    rules: SentimentRules = DEFAULT_RULES, out: str = "compound") -> DataFrame:
-    """``df`` with the compound score of ``line_col`` in ``out``; rows kept 1:1.
+class SentimentScorer:
+    """A lexicon, modifier words and rules, prepared once for many scorings.
 
-    Identical lines stay separate rows. A line without scoring tokens
-    scores 0.0.
+    The modifier lists become literal maps (their size is checked) and the
+    lexicon is broadcast when its size allows.
     """
-    boosters, negators = modifier_maps(modifiers)
-    cols = df.columns
-    prepared = df.select(F.monotonically_increasing_id().alias(_SID), F.struct(*cols).alias("_row"),
-                         *line_contexts(F.col(line_col), boosters, negators))
-    exploded = prepared.select(_SID, "_row", "_cap_diff", "_but", "_excl", "_quest",
-                               F.posexplode_outer("_ctx").alias("_pos", "_c"))
-    lex = broadcast_if_small(lexicon.select(F.col("token").alias("_w"), F.col("valence").alias("_valence")))
-    joined = exploded.join(lex, exploded["_c"]["w"] == lex["_w"], "left")
-    per_line = joined.groupBy(_SID).agg(
-        F.any_value("_row").alias("_row"), F.any_value("_excl").alias("_excl"),
-        F.any_value("_quest").alias("_quest"), F.sum(_contribution(rules)).alias("_s"))
-    scored = per_line.select("_row", compound_from_sum(F.col("_s"), F.col("_excl"), F.col("_quest"),
-                                                       rules).alias(out))
-    return scored.select(*[F.col("_row")[c].alias(c) for c in cols], out)
+
+    def __init__(self, lexicon: DataFrame, modifiers: DataFrame, rules: SentimentRules = DEFAULT_RULES):
+        self.rules = rules
+        self.boosters, self.negators = modifier_maps(modifiers)
+        self.lexicon = broadcast_if_small(
+            lexicon.select(F.col("token").alias("_w"), F.col("valence").alias("_valence")))
+
+    def score(self, df: DataFrame, line_col: str, out: str = "compound") -> DataFrame:
+        """``df`` with the compound score of ``line_col`` in ``out``; rows kept 1:1.
+
+        Identical lines stay separate rows. A line without scoring tokens
+        scores 0.0. The carried columns are grouping keys next to a unique
+        row id, so the aggregation stays a hash aggregation.
+        """
+        cols = df.columns
+        keyed = df.withColumn(_SID, F.monotonically_increasing_id())
+        prepared = line_contexts(keyed, line_col, self.boosters, self.negators)
+        exploded = prepared.select(_SID, *cols, "_cap_diff", "_but", "_excl", "_quest",
+                                   F.posexplode_outer("_ctx").alias("_pos", "_c"))
+        joined = exploded.join(self.lexicon, exploded["_c"]["w"] == self.lexicon["_w"], "left")
+        per_line = joined.groupBy(_SID, *cols, "_excl", "_quest").agg(
+            F.sum(_contribution(self.rules)).alias("_s"))
+        return per_line.select(*cols, compound_from_sum(F.col("_s"), F.col("_excl"), F.col("_quest"),
+                                                        self.rules).alias(out))
+
+    def label(self, df: DataFrame, line_col: str) -> DataFrame:
+        """``df`` with ``compound`` and ``sentiment`` for each line."""
+        scored = self.score(df, line_col)
+        return scored.withColumn("sentiment", label_sentiment(F.col("compound"), self.rules))
+
+
+def score_sentiment(df: DataFrame, line_col: str, lexicon: DataFrame, modifiers: DataFrame,
+                    rules: SentimentRules = DEFAULT_RULES, out: str = "compound") -> DataFrame:
+    """``df`` with the compound score of ``line_col`` in ``out``; rows kept 1:1."""
+    return SentimentScorer(lexicon, modifiers, rules).score(df, line_col, out)
 
 
 def label_sentiment(compound: Column, rules: SentimentRules = DEFAULT_RULES) -> Column:
@@ -157,17 +182,29 @@ def label_sentiment(compound: Column, rules: SentimentRules = DEFAULT_RULES) ->
 def label_lines(df: DataFrame, line_col: str, lexicon: DataFrame, modifiers: DataFrame,
                 rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
     """``df`` with ``compound`` and ``sentiment`` for each line."""
-    scored = score_sentiment(df, line_col, lexicon, modifiers, rules)
-    return scored.withColumn("sentiment", label_sentiment(F.col("compound"), rules))
+    return SentimentScorer(lexicon, modifiers, rules).label(df, line_col)
+
+
+class LineClassifier:
+    """Topic dictionary and sentiment scorer prepared once, applied per batch."""
+
+    def __init__(self, keywords: DataFrame, lexicon: DataFrame, modifiers: DataFrame,
+                 rules: SentimentRules = DEFAULT_RULES):
+        self.topics = TopicDictionary(keywords)
+        self.scorer = SentimentScorer(lexicon, modifiers, rules)
+
+    def classify(self, df: DataFrame, line_col: str) -> DataFrame:
+        """Lines with a topic, labelled: ``df…, topic, compound, sentiment``.
+
+        The topic filter runs first, so only matching lines are scored.
+        """
+        return self.scorer.label(self.topics.classify(df, line_col), line_col)
 
 
 def classify_lines(df: DataFrame, line_col: str, keywords: DataFrame, lexicon: DataFrame,
                    modifiers: DataFrame, rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
-    """Lines with a topic, labelled: ``df…, topic, compound, sentiment``.
-
-    The topic filter runs first, so only matching lines are scored.
-    """
-    return label_lines(classify_topics(df, line_col, keywords), line_col, lexicon, modifiers, rules)
+    """Lines with a topic, labelled: ``df…, topic, compound, sentiment``."""
+    return LineClassifier(keywords, lexicon, modifiers, rules).classify(df, line_col)
 
 
 def topic_sentiment_counts(classified: DataFrame, by: tuple = ()) -> DataFrame:

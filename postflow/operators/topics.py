@@ -56,12 +56,43 @@ def _token_hits(df: DataFrame, line_col: str, keywords: DataFrame) -> DataFrame:
     return normed.join(broadcast_if_small(topic_winners(keywords)), "keyword")
 
 
+class TopicDictionary:
+    """A topic dictionary prepared once: a literal map when small, else a join."""
+
+    def __init__(self, keywords: DataFrame):
+        self.keywords = keywords
+        self.kw_map = keyword_map(keywords)
+
+    def assign(self, df: DataFrame, line_col: str, out: str = "topic") -> DataFrame:
+        """``df`` with the topic of each line in ``out`` ('' when none)."""
+        if self.kw_map is not None:
+            return df.withColumn(out, line_topic(F.col(line_col), self.kw_map))
+        return assign_topics_by_join(df, line_col, self.keywords, out)
+
+    def filter(self, df: DataFrame, line_col: str) -> DataFrame:
+        """Lines holding at least one keyword token, each line kept once."""
+        if self.kw_map is not None:
+            return df.where(deciding_keyword(F.col(line_col), self.kw_map).isNotNull())
+        base = df.withColumn(_ROW_ID, F.monotonically_increasing_id())
+        hits = _token_hits(base, line_col, self.keywords).select(_ROW_ID)
+        return base.join(hits, _ROW_ID, "left_semi").drop(_ROW_ID)
+
+    def classify(self, df: DataFrame, line_col: str, out: str = "topic") -> DataFrame:
+        """Lines that have a topic, with it in ``out``.
+
+        The topic is computed once per line: exploding the one-element array
+        of a non-null topic both filters and projects, where a filter on a
+        projected column would evaluate the expression twice.
+        """
+        if self.kw_map is None:
+            return assign_topics_by_join(df, line_col, self.keywords, out).where(F.col(out) != "")
+        topic = F.try_element_at(self.kw_map, deciding_keyword(F.col(line_col), self.kw_map))
+        return df.select("*", F.explode(F.array_compact(F.array(topic))).alias(out))
+
+
 def assign_topics(df: DataFrame, line_col: str, keywords: DataFrame, out: str = "topic") -> DataFrame:
     """``df`` with the topic of each line in ``out`` ('' when none)."""
-    kw_map = keyword_map(keywords)
-    if kw_map is not None:
-        return df.withColumn(out, line_topic(F.col(line_col), kw_map))
-    return assign_topics_by_join(df, line_col, keywords, out)
+    return TopicDictionary(keywords).assign(df, line_col, out)
 
 
 def assign_topics_by_join(df: DataFrame, line_col: str, keywords: DataFrame,
@@ -76,17 +107,12 @@ def assign_topics_by_join(df: DataFrame, line_col: str, keywords: DataFrame,
 
 def filter_by_topics(df: DataFrame, line_col: str, keywords: DataFrame) -> DataFrame:
     """Lines holding at least one keyword token, each line kept once."""
-    kw_map = keyword_map(keywords)
-    if kw_map is not None:
-        return df.where(deciding_keyword(F.col(line_col), kw_map).isNotNull())
-    base = df.withColumn(_ROW_ID, F.monotonically_increasing_id())
-    hits = _token_hits(base, line_col, keywords).select(_ROW_ID)
-    return base.join(hits, _ROW_ID, "left_semi").drop(_ROW_ID)
+    return TopicDictionary(keywords).filter(df, line_col)
 
 
 def classify_topics(df: DataFrame, line_col: str, keywords: DataFrame, out: str = "topic") -> DataFrame:
     """Lines that have a topic, with it in ``out``; one evaluation per line."""
-    return assign_topics(df, line_col, keywords, out).where(F.col(out) != "")
+    return TopicDictionary(keywords).classify(df, line_col, out)
 
 
 def keyword_hits(lines: DataFrame, keywords: DataFrame, line_col: str = "line") -> DataFrame:

@@ -26,13 +26,34 @@ SCHEMAS = {
 }
 
 
+# Tables that grow with the data; the others are small dictionaries.
+GROWING = {"social_posts", "feed_messages", "relay_lines", "history_lines", "snapshot_lines", "rated_lines"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over every core when its input has fewer partitions.
+
+    A large input already has many more splits than cores and is returned
+    as it is; a small input held in one file is spread round-robin so that
+    the text work after the scan runs on every core.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one stored table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    """Batch read of one stored table with its declared schema.
+
+    Growing tables are spread over all cores (see :func:`spread`).
+    """
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in GROWING else df
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
