@@ -178,8 +178,8 @@ def expand_keywords(lines: DataFrame, keywords: DataFrame, line_col: str = "line
     """
     spark = lines.sparkSession
     shared_root(spark)
-    prepared = (lines.select(F.posexplode(space_tokens(F.col(line_col))).alias("_pos", "_tok"),
-                             F.monotonically_increasing_id().alias(_ROW_ID))
+    keyed = lines.select(F.monotonically_increasing_id().alias(_ROW_ID), F.col(line_col))
+    prepared = (keyed.select(_ROW_ID, F.posexplode(space_tokens(F.col(line_col))).alias("_pos", "_tok"))
                 .select(_ROW_ID, "_pos", norm_tag(F.col("_tok")).alias("norm"),
                         F.col("_tok").startswith("#").alias("is_tag"))
                 .checkpoint())

@@ -114,3 +114,27 @@ def subscription_words(text):
     if not text:
         return []
     return re.findall(r"[#@]?[^\W]+", text.lower())
+
+
+def expand_keywords(lines, dictionary, min_lines=20, min_share=0.6, max_rounds=10):
+    """Adopted (keyword, topic, round, lines) by repeated co-occurrence rounds."""
+    import collections
+    ranks = {topic: rank for _, topic, rank in dictionary}
+    added = []
+    for round_no in range(1, max_rounds + 1):
+        known = {kw for kw, _, _ in dictionary}
+        holding, by_topic = collections.Counter(), collections.Counter()
+        for line in lines:
+            topic = line_topic(line, dictionary)
+            tags = {norm(t) for t in space_tokens(line) if t.startswith("#")} - {""} - known
+            for tag in tags:
+                holding[tag] += 1
+                if topic:
+                    by_topic[(tag, topic)] += 1
+        new = [(tag, topic, round_no, holding[tag]) for (tag, topic), n in by_topic.items()
+               if holding[tag] >= min_lines and n >= min_share * holding[tag]]
+        if not new:
+            break
+        added += new
+        dictionary = dictionary + [(tag, topic, ranks[topic]) for tag, topic, _, _ in new]
+    return sorted(added)

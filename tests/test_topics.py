@@ -99,3 +99,24 @@ def test_dead_and_shared_keywords(spark, sf001):
     assert rows["fans"] == (False, 2, "football")
     assert rows["HeatIndex"][0] and rows["#StormWatch"][0]
     assert all(dead or topics >= 2 for dead, topics, _ in rows.values())
+
+
+def test_keyword_expansion_matches_plain_python(spark, sf001):
+    c = duckdb.connect()
+    texts = [t for (t,) in c.execute(f"select text from '{sf001}/social_posts.parquet'").fetchall()]
+    kws = c.execute(f"select keyword, topic, topic_rank from '{sf001}/topic_keywords.parquet'").fetchall()
+    lines = [line for text in texts for line in B.lines_of(text)]
+    expected = B.expand_keywords(lines, kws)
+    got = sorted(tuple(r) for r in R.topic_keyword_expansion(spark, sf001).collect())
+    assert got == expected and expected
+
+
+def test_keyword_expansion_runs_several_rounds(spark):
+    # Made-up lines: '#a' mostly appears with a covid keyword, then '#b' with '#a'.
+    lines = ["covid #a"] * 30 + ["#a #b"] * 20 + ["#b x"] * 5
+    df = spark.createDataFrame([(v,) for v in lines], "line STRING")
+    kws = spark.createDataFrame([("covid", "covid", 0), ("rain", "weather", 1)],
+                                "keyword STRING, topic STRING, topic_rank INT")
+    got = sorted(tuple(r) for r in T.expand_keywords(df, kws, "line").collect())
+    assert got == B.expand_keywords(lines, [("covid", "covid", 0), ("rain", "weather", 1)])
+    assert [r[2] for r in got] == [1, 2]
