@@ -51,3 +51,9 @@ def odd(data_dir) -> str:
 @pytest.fixture()
 def scratch(tmp_path) -> str:
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def tables(request, data_dir) -> str:
+    """A table folder: the small scale, then the copy with nulls and repeats."""
+    return f"{data_dir}/{request.param}"

@@ -36,15 +36,15 @@ def _tables(path):
     return posts, {t for n, t in tags if n == "watch"}, {t for n, t in tags if n == "stop"}
 
 
-def test_watched_counts_match_plain_python(spark, sf001):
-    posts, watch, stop = _tables(sf001)
+def test_watched_counts_match_plain_python(spark, tables):
+    posts, watch, stop = _tables(tables)
     expected = collections.Counter(t for _, _, _, text in posts for line in B.lines_of(text)
                                    for t in B.watched(line, watch, stop))
-    got = {r.tag: r.n for r in P.watched_hashtag_counts(spark, sf001).collect()}
+    got = {r.tag: r.n for r in P.watched_hashtag_counts(spark, tables).collect()}
     assert got == dict(expected)
     by_lang = collections.Counter((lang, t) for _, _, lang, text in posts for line in B.lines_of(text)
                                   for t in B.watched(line, watch, stop))
-    got_lang = {(r.lang, r.tag): r.n for r in P.hashtag_counts_by_language(spark, sf001).collect()}
+    got_lang = {(r.lang, r.tag): r.n for r in P.hashtag_counts_by_language(spark, tables).collect()}
     assert got_lang == dict(by_lang)
 
 
@@ -55,8 +55,8 @@ def test_top_k_breaks_ties_by_tag(spark):
     assert [r.tag for r in H.top_k(counts, 10).collect()] == ["c", "a", "b", "d"]
 
 
-def test_all_hashtags_and_pairs_match_plain_python(spark, sf001):
-    posts, _, _ = _tables(sf001)
+def test_all_hashtags_and_pairs_match_plain_python(spark, tables):
+    posts, _, _ = _tables(tables)
     n, holders, pairs = collections.Counter(), collections.defaultdict(set), collections.Counter()
     for post_id, _, _, text in posts:
         for line in B.lines_of(text):
@@ -69,24 +69,24 @@ def test_all_hashtags_and_pairs_match_plain_python(spark, sf001):
             for i, a in enumerate(distinct):
                 for b in distinct[i + 1:]:
                     pairs[(a, b)] += 1
-    got = {r.tag: (r.n, r.posts) for r in P.all_hashtag_counts(spark, sf001).collect()}
+    got = {r.tag: (r.n, r.posts) for r in P.all_hashtag_counts(spark, tables).collect()}
     assert got == {t: (n[t], len(holders[t])) for t in n}
-    got_pairs = {(r.tag_a, r.tag_b): r.lines for r in P.hashtag_pair_counts(spark, sf001).collect()}
+    got_pairs = {(r.tag_a, r.tag_b): r.lines for r in P.hashtag_pair_counts(spark, tables).collect()}
     assert got_pairs == {k: v for k, v in pairs.items() if v >= 5}
 
 
-def test_user_shares_sum_to_one_per_tag(spark, sf001):
-    shares = P.user_watched_tag_counts(spark, sf001)
+def test_user_shares_sum_to_one_per_tag(spark, tables):
+    shares = P.user_watched_tag_counts(spark, tables)
     sums = shares.groupBy("tag").agg(F.sum("share").alias("s")).collect()
     assert all(abs(r.s - 1.0) < 1e-9 for r in sums)
 
 
-def test_subscription_terms_match_plain_python(spark, sf001):
-    posts = duckdb.connect().execute(f"select post_id, text from '{sf001}/social_posts.parquet'").fetchall()
+def test_subscription_terms_match_plain_python(spark, tables):
+    posts = duckdb.connect().execute(f"select post_id, text from '{tables}/social_posts.parquet'").fetchall()
     terms = {t.lower() for n, t in duckdb.connect().execute(
-        f"select list_name, tag from '{sf001}/tag_lists.parquet'").fetchall() if n == "track"}
+        f"select list_name, tag from '{tables}/tag_lists.parquet'").fetchall() if n == "track"}
     expected = {pid: bool(set(B.subscription_words(text)) & terms) for pid, text in posts}
-    got = {r.post_id: r.matched for r in P.subscription_term_match(spark, sf001).collect()}
+    got = {r.post_id: r.matched for r in P.subscription_term_match(spark, tables).collect()}
     assert got == expected
 
 

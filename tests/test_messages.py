@@ -58,11 +58,11 @@ def test_post_fields_are_typed_strictly(spark):
     assert posts[1].lang is None and posts[2].user_id is None
 
 
-def test_every_message_parsed_or_quarantined_once(spark, sf001):
+def test_every_message_parsed_or_quarantined_once(spark, tables):
     from postflow.plans import feed
-    parsed = feed.parse_feed_posts(spark, sf001).select("msg_offset")
-    rejected = feed.quarantine_feed_messages(spark, sf001).select("msg_offset")
-    offsets = spark.read.parquet(f"{sf001}/feed_messages.parquet").select("msg_offset").distinct()
+    parsed = feed.parse_feed_posts(spark, tables).select("msg_offset")
+    rejected = feed.quarantine_feed_messages(spark, tables).select("msg_offset")
+    offsets = spark.read.parquet(f"{tables}/feed_messages.parquet").select("msg_offset").distinct()
     assert parsed.intersect(rejected).count() == 0
     both = parsed.unionByName(rejected)
     assert both.count() == offsets.count() == both.distinct().count()
@@ -77,12 +77,12 @@ def test_relays_write_lines_a_stream_can_read(spark, sf001, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() > 0
 
 
-def test_archive_upsert_is_idempotent(spark, sf001, scratch):
+def test_archive_upsert_is_idempotent(spark, tables, scratch):
     from postflow.operators.archive import upsert_posts
     from postflow.plans import feed
-    merged = feed.post_archive_upsert(spark, sf001, out_dir=f"{scratch}/a")
+    merged = feed.post_archive_upsert(spark, tables, out_dir=f"{scratch}/a")
     feed_posts = FD.parse_posts(FD.classify_messages(FD.one_per_offset(
-        spark.read.parquet(f"{sf001}/feed_messages.parquet"))))
+        spark.read.parquet(f"{tables}/feed_messages.parquet"))))
     again = upsert_posts(merged, feed_posts)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
     assert merged.count() == merged.select("post_id").distinct().count()

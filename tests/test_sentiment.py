@@ -66,25 +66,25 @@ def _dicts(path):
     return lex, {t: w for t, k, w in mods if k == "booster"}, {t: w for t, k, w in mods if k == "negator"}, kws
 
 
-def test_relay_scores_and_counts_match_plain_python(spark, sf001):
-    lex, boost, neg, kws = _dicts(sf001)
-    rows = [r[0] for r in duckdb.connect().execute(f"select line from '{sf001}/relay_lines.parquet'").fetchall()]
+def test_relay_scores_and_counts_match_plain_python(spark, tables):
+    lex, boost, neg, kws = _dicts(tables)
+    rows = [r[0] for r in duckdb.connect().execute(f"select line from '{tables}/relay_lines.parquet'").fetchall()]
     expected = collections.Counter((line, B.compound(line, lex, boost, neg)) for line in rows)
-    got = collections.Counter((r.line, r.compound) for r in R.line_sentiment_scores(spark, sf001).collect())
+    got = collections.Counter((r.line, r.compound) for r in R.line_sentiment_scores(spark, tables).collect())
     assert got == expected
     counts = collections.Counter()
     for line in rows:
         topic = B.line_topic(line, kws)
         if topic:
             counts[(topic, B.label(B.compound(line, lex, boost, neg)))] += 1
-    got_counts = {(r.topic, r.sentiment): r.n for r in R.topic_sentiment_counts(spark, sf001).collect()}
+    got_counts = {(r.topic, r.sentiment): r.n for r in R.topic_sentiment_counts(spark, tables).collect()}
     assert got_counts == dict(counts)
-    assert sum(counts.values()) == R.topic_line_filter(spark, sf001).count()
+    assert sum(counts.values()) == R.topic_line_filter(spark, tables).count()
 
 
-def test_whole_post_units_join_lines_with_spaces(spark, sf001):
-    lex, boost, neg, kws = _dicts(sf001)
-    posts = duckdb.connect().execute(f"select text from '{sf001}/social_posts.parquet'").fetchall()
+def test_whole_post_units_join_lines_with_spaces(spark, tables):
+    lex, boost, neg, kws = _dicts(tables)
+    posts = duckdb.connect().execute(f"select text from '{tables}/social_posts.parquet'").fetchall()
     expected = collections.Counter()
     for (text,) in posts:
         if text is None:
@@ -93,7 +93,7 @@ def test_whole_post_units_join_lines_with_spaces(spark, sf001):
         topic = B.line_topic(unit, kws)
         if topic:
             expected[(topic, B.label(B.compound(unit, lex, boost, neg)))] += 1
-    got = {(r.topic, r.sentiment): r.n for r in R.post_topic_sentiment_counts(spark, sf001).collect()}
+    got = {(r.topic, r.sentiment): r.n for r in R.post_topic_sentiment_counts(spark, tables).collect()}
     assert got == dict(expected)
 
 

@@ -58,24 +58,24 @@ def test_shared_keyword_goes_to_lowest_rank(spark):
     assert T.assign_topics_by_join(lines, "line", kws).first().topic == "football"
 
 
-def test_relay_topics_match_plain_python_and_both_plans_agree(spark, sf001):
+def test_relay_topics_match_plain_python_and_both_plans_agree(spark, tables):
     c = duckdb.connect()
-    rows = c.execute(f"select line from '{sf001}/relay_lines.parquet'").fetchall()
-    kws = c.execute(f"select keyword, topic, topic_rank from '{sf001}/topic_keywords.parquet'").fetchall()
+    rows = c.execute(f"select line from '{tables}/relay_lines.parquet'").fetchall()
+    kws = c.execute(f"select keyword, topic, topic_rank from '{tables}/topic_keywords.parquet'").fetchall()
     expected = collections.Counter(B.line_topic(line, kws) for (line,) in rows)
-    got = collections.Counter(r.topic for r in R.assign_line_topic(spark, sf001).collect())
+    got = collections.Counter(r.topic for r in R.assign_line_topic(spark, tables).collect())
     assert got == expected
-    relay = spark.read.parquet(f"{sf001}/relay_lines.parquet")
+    relay = spark.read.parquet(f"{tables}/relay_lines.parquet")
     by_join = collections.Counter(r.topic for r in T.assign_topics_by_join(
-        relay, "line", spark.read.parquet(f"{sf001}/topic_keywords.parquet")).collect())
+        relay, "line", spark.read.parquet(f"{tables}/topic_keywords.parquet")).collect())
     assert by_join == expected
-    assert R.topic_line_filter(spark, sf001).count() == sum(v for k, v in expected.items() if k)
+    assert R.topic_line_filter(spark, tables).count() == sum(v for k, v in expected.items() if k)
 
 
-def test_keyword_hits_match_plain_python(spark, sf001):
+def test_keyword_hits_match_plain_python(spark, tables):
     c = duckdb.connect()
-    rows = [r[0] for r in c.execute(f"select line from '{sf001}/relay_lines.parquet'").fetchall()]
-    kws = c.execute(f"select keyword, topic, topic_rank from '{sf001}/topic_keywords.parquet'").fetchall()
+    rows = [r[0] for r in c.execute(f"select line from '{tables}/relay_lines.parquet'").fetchall()]
+    kws = c.execute(f"select keyword, topic, topic_rank from '{tables}/topic_keywords.parquet'").fetchall()
     winner = {}
     for kw, topic, rank in kws:
         if kw not in winner or rank < winner[kw][1]:
@@ -90,7 +90,7 @@ def test_keyword_hits_match_plain_python(spark, sf001):
             present[t] += 1
     expected = {(kw, topic): (decided[kw] if winner[kw][0] == topic else 0, present[kw])
                 for kw, topic, _ in kws}
-    got = {(r.keyword, r.topic): (r.decided, r.present) for r in R.topic_keyword_hits(spark, sf001).collect()}
+    got = {(r.keyword, r.topic): (r.decided, r.present) for r in R.topic_keyword_hits(spark, tables).collect()}
     assert got == expected
 
 
@@ -101,13 +101,13 @@ def test_dead_and_shared_keywords(spark, sf001):
     assert all(dead or topics >= 2 for dead, topics, _ in rows.values())
 
 
-def test_keyword_expansion_matches_plain_python(spark, sf001):
+def test_keyword_expansion_matches_plain_python(spark, tables):
     c = duckdb.connect()
-    texts = [t for (t,) in c.execute(f"select text from '{sf001}/social_posts.parquet'").fetchall()]
-    kws = c.execute(f"select keyword, topic, topic_rank from '{sf001}/topic_keywords.parquet'").fetchall()
+    texts = [t for (t,) in c.execute(f"select text from '{tables}/social_posts.parquet'").fetchall()]
+    kws = c.execute(f"select keyword, topic, topic_rank from '{tables}/topic_keywords.parquet'").fetchall()
     lines = [line for text in texts for line in B.lines_of(text)]
     expected = B.expand_keywords(lines, kws)
-    got = sorted(tuple(r) for r in R.topic_keyword_expansion(spark, sf001).collect())
+    got = sorted(tuple(r) for r in R.topic_keyword_expansion(spark, tables).collect())
     assert got == expected and expected
 
 
