@@ -17,14 +17,18 @@ from postflow.params import DEFAULT_BOX, DEFAULT_LANGUAGES
 
 
 def in_languages(lang: Column, languages=DEFAULT_LANGUAGES) -> Column:
-    """True when the language equals a listed code exactly; null is false."""
-    return F.coalesce(lang.isin(*languages), F.lit(False))
+    """Language equals a listed code exactly; a null language never passes.
+
+    The bare predicate (null for a null language) is kept so that Parquet
+    scans can push it down; ``where`` drops null like false.
+    """
+    return lang.isin(*languages)
 
 
 def in_box(lon: Column, lat: Column, box=DEFAULT_BOX) -> Column:
-    """True when (lon, lat) lies in (west, south, east, north), edges included."""
+    """(lon, lat) lies in (west, south, east, north), edges included; null is outside."""
     west, south, east, north = box
-    return F.coalesce(lon.between(west, east) & lat.between(south, north), F.lit(False))
+    return lon.between(west, east) & lat.between(south, north)
 
 
 def term_literal(terms: DataFrame) -> Column | None:
@@ -61,5 +65,5 @@ def subscription(posts: DataFrame, terms: DataFrame, languages=DEFAULT_LANGUAGES
     """Posts passing the whole subscription: (term or in box) and language."""
     flagged = flag_terms(posts.where(in_languages(F.col("lang"), languages)), terms, text_col, key,
                          "_matched")
-    return (flagged.where(F.col("_matched") | in_box(F.col("lon"), F.col("lat"), box))
-            .drop("_matched"))
+    located = F.coalesce(in_box(F.col("lon"), F.col("lat"), box), F.lit(False))
+    return flagged.where(F.col("_matched") | located).drop("_matched")

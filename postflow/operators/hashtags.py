@@ -17,14 +17,18 @@ from postflow.operators.lookup import broadcast_if_small
 
 
 def keep_watchlist(tokens: DataFrame, watch: DataFrame, token_col: str = "token") -> DataFrame:
-    """Tokens exactly equal to a watched tag, before any normalising."""
-    watched = broadcast_if_small(watch.select(F.col("tag").alias("_watch")).distinct())
+    """Tokens exactly equal to a watched tag, before any normalising.
+
+    A semi join never repeats a row, so repeated list entries need no
+    de-duplication (and no shuffle).
+    """
+    watched = broadcast_if_small(watch.select(F.col("tag").alias("_watch")))
     return tokens.join(watched, tokens[token_col] == watched["_watch"], "left_semi")
 
 
 def drop_stoplist(tags: DataFrame, stop: DataFrame, tag_col: str = "tag") -> DataFrame:
     """Rows whose normalised tag is not exactly a stop-list entry."""
-    stopped = broadcast_if_small(stop.select(F.col("tag").alias("_stop")).distinct())
+    stopped = broadcast_if_small(stop.select(F.col("tag").alias("_stop")))
     return tags.join(stopped, tags[tag_col] == stopped["_stop"], "left_anti")
 
 

@@ -76,14 +76,14 @@ def _trending_subscription(terms: DataFrame, languages=("en",), box=None):
     def keep(posts: DataFrame) -> DataFrame:
         flagged = flag_terms(posts.where(in_languages(F.col("lang"), languages)), terms,
                              key="msg_offset", out="_matched")
-        located = in_box(F.col("lon"), F.col("lat"), *([box] if box else []))
+        located = F.coalesce(in_box(F.col("lon"), F.col("lat"), *([box] if box else [])), F.lit(False))
         return flagged.where(F.col("_matched") | located).drop("_matched")
     return keep
 
 
 def _hashtag_subscription(languages=("en",)):
     def keep(posts: DataFrame) -> DataFrame:
-        located = in_box(F.col("lon"), F.col("lat"))
+        located = F.coalesce(in_box(F.col("lon"), F.col("lat")), F.lit(False))
         return posts.where(in_languages(F.col("lang"), languages)
                            & (F.col("text").contains("#") | located))
     return keep
