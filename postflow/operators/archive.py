@@ -2,8 +2,13 @@
 
 For each post id the candidate with the latest arrival wins; on equal
 arrival a feed row beats an archive row, and among feed rows the larger
-offset wins. The merge is a single aggregation by post id, and merging its
-own output again gives the same table, which makes reruns idempotent.
+offset wins. Merging the merged table with the same feed gives the same
+table, which makes reruns idempotent.
+
+The archive is far larger than a feed increment, so only the ids present
+in the increment are contested: archive rows with other ids pass through an
+anti join against the increment's ids (broadcast when small) without any
+shuffle, and the aggregation by post id runs over the contested rows only.
 """
 
 from __future__ import annotations
@@ -11,20 +16,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.operators.lookup import broadcast_if_small
+
 POST_COLUMNS = ("post_id", "ts", "user_id", "text", "lang", "lon", "lat", "ingested_at")
 
 
 def upsert_posts(archive: DataFrame, feed_posts: DataFrame) -> DataFrame:
     """The archive with new posts inserted and newer versions replacing old."""
-    from_archive = archive.select(*POST_COLUMNS, F.lit(0).alias("_src"),
-                                  F.lit(-1).cast("bigint").alias("_offset"))
     complete = feed_posts.where(F.col("post_id").isNotNull() & F.col("ts").isNotNull()
                                 & F.col("user_id").isNotNull())
     from_feed = complete.select("post_id", "ts", "user_id", "text", "lang", "lon", "lat",
                                 F.col("received_at").alias("ingested_at"), F.lit(1).alias("_src"),
                                 F.col("msg_offset").alias("_offset"))
-    candidates = from_archive.unionByName(from_feed)
+    ids = broadcast_if_small(complete.select("post_id").distinct())
+    untouched = archive.join(ids, "post_id", "left_anti").select(*POST_COLUMNS)
+    contested = archive.join(ids, "post_id", "left_semi").select(
+        *POST_COLUMNS, F.lit(0).alias("_src"), F.lit(-1).cast("bigint").alias("_offset"))
     order = F.struct("ingested_at", "_src", "_offset")
-    best = candidates.groupBy("post_id").agg(
+    best = contested.unionByName(from_feed).groupBy("post_id").agg(
         F.max_by(F.struct(*POST_COLUMNS[1:]), order).alias("p"))
-    return best.select("post_id", *[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS[1:]])
+    winners = best.select("post_id", *[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS[1:]])
+    return untouched.unionByName(winners)

@@ -17,9 +17,13 @@ OK = "ok"
 
 
 def one_per_offset(messages: DataFrame) -> DataFrame:
-    """One row per ``msg_offset`` (redelivered copies are identical)."""
-    return messages.groupBy("msg_offset").agg(F.any_value("received_at").alias("received_at"),
-                                              F.any_value("value").alias("value"))
+    """One row per ``msg_offset``.
+
+    Redelivered records are identical copies, so de-duplicating whole rows
+    keeps one per offset; it is a hash aggregation on the row that
+    combines copies map-side before its shuffle.
+    """
+    return messages.select("msg_offset", "received_at", "value").dropDuplicates()
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:

@@ -86,3 +86,23 @@ def test_archive_upsert_is_idempotent(spark, tables, scratch):
     again = upsert_posts(merged, feed_posts)
     assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
     assert merged.count() == merged.select("post_id").distinct().count()
+
+
+def test_archive_upsert_matches_plain_python(spark, tables):
+    from postflow.plans import feed
+    posts = feed.parse_feed_posts(spark, tables).collect()
+    received = {r.msg_offset: r.received_at for r in
+                spark.read.parquet(f"{tables}/feed_messages.parquet").select("msg_offset", "received_at").collect()}
+    best = {}
+    for r in spark.read.parquet(f"{tables}/social_posts.parquet").collect():
+        best[r.post_id] = ((r.ingested_at, 0, -1), (r.post_id, r.ts, r.user_id, r.text, r.lang, r.lon, r.lat,
+                                                    r.ingested_at))
+    for p in posts:
+        if p.post_id is None or p.ts is None or p.user_id is None:
+            continue
+        at = received[p.msg_offset]
+        cand = ((at, 1, p.msg_offset), (p.post_id, p.ts, p.user_id, p.text, p.lang, p.lon, p.lat, at))
+        if p.post_id not in best or cand[0] > best[p.post_id][0]:
+            best[p.post_id] = cand
+    got = sorted(tuple(r) for r in feed.post_archive_upsert(spark, tables).collect())
+    assert got == sorted(v[1] for v in best.values())
