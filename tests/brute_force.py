@@ -138,3 +138,52 @@ def expand_keywords(lines, dictionary, min_lines=20, min_share=0.6, max_rounds=1
         added += new
         dictionary = dictionary + [(tag, topic, ranks[topic]) for tag, topic, _, _ in new]
     return sorted(added)
+
+
+def strict_json(value):
+    """(ok, document): one strict JSON value, no duplicate keys, no trailing text."""
+    import json
+
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(items)
+
+    def refuse(name):
+        raise ValueError(name)
+
+    try:
+        return True, json.loads(value, object_pairs_hook=pairs, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return False, None
+
+
+def reject_reason(value):
+    ok, doc = strict_json(value)
+    if not ok:
+        return "bad_json"
+    if not isinstance(doc, dict) or "text" not in doc:
+        return "missing_text"
+    if not isinstance(doc["text"], str):
+        return "non_string_text"
+    return None
+
+
+def is_number(x):
+    return isinstance(x, (int, float)) and not isinstance(x, bool)
+
+
+def feed_post(value):
+    """(lang, lon, lat, text) of a valid message."""
+    doc = strict_json(value)[1]
+    lang = doc.get("lang") if isinstance(doc.get("lang"), str) else None
+    coords = doc.get("coordinates")
+    lon = lat = None
+    if isinstance(coords, list) and len(coords) == 2 and all(is_number(c) for c in coords):
+        lon, lat = float(coords[0]), float(coords[1])
+    return lang, lon, lat, doc["text"]
+
+
+def in_box(lon, lat, box=(-130.0, -20.0, 100.0, 50.0)):
+    return lon is not None and lat is not None and box[0] <= lon <= box[2] and box[1] <= lat <= box[3]
