@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.text import join_lines
+from postflow.operators import classifier as C
 from postflow.operators import reports as R
 from postflow.operators import topics as T
 from postflow.operators.lines import frame_lines
 from postflow.operators.sentiment import classify_lines, label_lines, score_sentiment
 from postflow.operators.sentiment import topic_sentiment_counts as count_classified
-from postflow.operators.timeline import batch_headers, running_totals
+from postflow.operators.timeline import batch_headers, running_totals, windowed_counts
+from postflow.session import new_work_dir
 from postflow.sources.tables import read_table
 
 
@@ -180,8 +182,6 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir: str | No
     the out-of-fold accuracy under ``out_dir/accuracy``; returns
     ``line_id, predicted`` for every distinct rated line.
     """
-    from postflow.operators import classifier as C
-    from postflow.session import new_work_dir
     out_dir = out_dir or new_work_dir(spark, "sentiment_classifier")
     ratings = read_table(spark, tables_dir, "rated_lines")
     predictions = C.out_of_fold(ratings)
@@ -190,3 +190,12 @@ def sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir: str | No
     C.accuracy(predictions, ratings).write.mode("overwrite").json(f"{out_dir}/accuracy")
     C.fit(ratings).write().overwrite().save(f"{out_dir}/model")
     return predictions
+
+
+def topic_sentiment_by_hour(spark: SparkSession, tables_dir: str, interval: str = "1 hour") -> DataFrame:
+    """Relay lines per tumbling hour of arrival, topic and label (not cumulative).
+
+    The batch companion of the running sentiment history: each interval's
+    own counts, so a change of mood shows in the hour it happens.
+    """
+    return windowed_counts(_classified(spark, tables_dir), "arrived_at", ("topic", "sentiment"), interval)

@@ -112,3 +112,16 @@ def test_classifier_meets_the_accuracy_floor_out_of_fold(spark, sf01, tmp_path):
     assert {r.predicted for r in predictions.select("predicted").distinct().collect()} <= {"pos", "neg", "neu"}
     accuracy = spark.read.json(f"{tmp_path}/accuracy").first().accuracy
     assert accuracy >= 0.6
+
+
+def test_topic_sentiment_by_hour_matches_plain_python(spark, tables):
+    lex, boost, neg, kws = _dicts(tables)
+    expected = collections.Counter()
+    for at, line in duckdb.connect().execute(f"select arrived_at, line from '{tables}/relay_lines.parquet'").fetchall():
+        topic = B.line_topic(line, kws)
+        if topic:
+            hour = at.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            expected[(hour, topic, B.label(B.compound(line, lex, boost, neg)))] += 1
+    rows = relay.topic_sentiment_by_hour(spark, tables).collect()
+    assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
+    assert {(r.window_start, r.topic, r.sentiment): r.n for r in rows} == dict(expected)
