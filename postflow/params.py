@@ -1,7 +1,7 @@
 """Default parameters of the jobs.
 
-Each value is the behaviour of the original trending and topic-sentiment
-applications; every job takes them as arguments so they can be changed.
+These are the behaviour of the trending and topic-sentiment jobs; every
+job takes them as arguments so they can be changed.
 """
 
 from __future__ import annotations

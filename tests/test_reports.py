@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postflow.operators import reports as RP
 from postflow.operators.logs import parse_count_lines
 
-# The ten non-zero 'topic:label' totals of a recorded sentiment snapshot,
+# Ten non-zero 'topic:label' totals of a sentiment snapshot,
 # followed by noise lines the parser must drop.
 SNAPSHOT = ["covid:neu 75", "covid:pos 13", "pride:pos 16", "june:neu 5", "football:neu 9", "football:pos 10",
             "covid:neg 5", "pride:neg 1", "june:pos 1", "pride:neu 1", "", "x", "a b c", "k notint"]

@@ -8,7 +8,7 @@ from postflow.operators import topics as T
 from postflow.plans import relay as R
 from tests import brute_force as B
 
-# The topic dictionary of the original sentiment application, spelt as given.
+# A five-topic dictionary; a misspelt keyword and keywords with capitals or '#' never match.
 TOPICS = {
     "covid": ["covid", "vaccine", "moderna", "seconddose", "vaccinated", "pfizer", "astrazeneca",
               "deltavariant", "novaccinepassports", "covid19"],
