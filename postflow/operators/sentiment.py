@@ -41,11 +41,17 @@ from postflow.params import DEFAULT_RULES, LABEL_NEG, LABEL_NEU, LABEL_POS, Sent
 PUNCTUATION = r"[!-/:-@\[-`{-~]"
 
 _SID = "_sentiment_row"
+# Any character that is not white space.
+NOT_SPACE = WHITE_SPACE.replace("[", "[^", 1)
 
 
 def scoring_tokens(line: Column) -> Column:
-    """White-space pieces of 2+ characters, punctuation stripped from the ends."""
-    pieces = F.filter(F.split(line, WHITE_SPACE + "+"), lambda t: F.length(t) >= 2)
+    """White-space pieces of 2+ characters, punctuation stripped from the ends.
+
+    Maximal runs of non-space characters are matched greedily, so a match
+    of two or more characters is always a whole piece.
+    """
+    pieces = F.regexp_extract_all(line, F.lit(NOT_SPACE + "{2,}"), 0)
     pairs = F.transform(pieces, lambda t: F.struct(
         t.alias("raw"), F.regexp_replace(t, rf"^{PUNCTUATION}+|{PUNCTUATION}+$", "").alias("bare")))
     return F.transform(pairs, lambda p: F.when(F.length(p.bare) >= 2, p.bare).otherwise(p.raw))

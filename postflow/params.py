@@ -26,7 +26,7 @@ SLOT_NAMES = ("Positive", "Negative", "Neutral")
 
 # Largest dimension table that is turned into a literal or broadcast.
 MAX_LITERAL_ROWS = 5_000
-MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
