@@ -125,3 +125,38 @@ def test_topic_sentiment_by_hour_matches_plain_python(spark, tables):
     rows = relay.topic_sentiment_by_hour(spark, tables).collect()
     assert all((r.window_end - r.window_start).total_seconds() == 3600 for r in rows)
     assert {(r.window_start, r.topic, r.sentiment): r.n for r in rows} == dict(expected)
+
+
+def test_feed_topic_sentiment_counts_match_plain_python(spark, tables):
+    lex, boost, neg, kws = _dicts(tables)
+
+    def keep(lang, lon, lat, text):
+        return lang == "en" and ("#" in text or B.in_box(lon, lat))
+    expected = collections.Counter()
+    for _, _, line in relay_lines(messages(tables), keep):
+        topic = B.line_topic(line, kws)
+        if topic:
+            expected[(topic, B.label(B.compound(line, lex, boost, neg)))] += 1
+    got = {(r.topic, r.sentiment): r.n for r in feed.feed_topic_sentiment_counts(spark, tables).collect()}
+    assert got == dict(expected)
+
+
+def test_topic_sentiment_history_matches_plain_python(spark, tables):
+    lex, boost, neg, kws = _dicts(tables)
+    hourly = collections.Counter()
+    for at, line in duckdb.connect().execute(f"select arrived_at, line from '{tables}/relay_lines.parquet'").fetchall():
+        topic = B.line_topic(line, kws)
+        if topic:
+            hour = at.astimezone(dt.timezone.utc).replace(minute=0, second=0, microsecond=0, tzinfo=None)
+            hourly[(topic, B.label(B.compound(line, lex, boost, neg)), hour)] += 1
+    last = max(h for _, _, h in hourly) + dt.timedelta(hours=1)
+    expected = {}
+    for key in {(t, s) for t, s, _ in hourly}:
+        hours = sorted(h for t, s, h in hourly if (t, s) == key)
+        end, total = hours[0] + dt.timedelta(hours=1), 0
+        while end <= last:
+            total += hourly.get((*key, end - dt.timedelta(hours=1)), 0)
+            expected[(end, *key)] = total
+            end += dt.timedelta(hours=1)
+    got = {(r.batch_time, r.topic, r.sentiment): r.n for r in relay.topic_sentiment_history(spark, tables).collect()}
+    assert got == expected
