@@ -18,6 +18,7 @@ from postflow.operators.hashtags import count_tags, rank_top, watched_occurrence
 from postflow.operators.lines import frame_lines, tokenize
 from postflow.operators.sentiment import classify_lines
 from postflow.operators.sentiment import topic_sentiment_counts as count_classified
+from postflow.params import DEFAULT_BOX, DEFAULT_LANGUAGES
 from postflow.session import new_work_dir
 from postflow.sources.relay import write_lines
 from postflow.sources.tables import read_table, tag_list
@@ -72,18 +73,20 @@ def relay_feed(classified: DataFrame, keep_post, out_dir: str) -> DataFrame:
     return table
 
 
-def _trending_subscription(terms: DataFrame, languages=("en",), box=None):
+def _trending_subscription(terms: DataFrame, languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
+    """Keep posts in a listed language that hold a tracked term or lie in the box."""
     def keep(posts: DataFrame) -> DataFrame:
         flagged = flag_terms(posts.where(in_languages(F.col("lang"), languages)), terms,
                              key="msg_offset", out="_matched")
-        located = F.coalesce(in_box(F.col("lon"), F.col("lat"), *([box] if box else [])), F.lit(False))
+        located = F.coalesce(in_box(F.col("lon"), F.col("lat"), box), F.lit(False))
         return flagged.where(F.col("_matched") | located).drop("_matched")
     return keep
 
 
-def _hashtag_subscription(languages=("en",)):
+def _hashtag_subscription(languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
+    """Keep posts in a listed language whose text holds '#' or that lie in the box."""
     def keep(posts: DataFrame) -> DataFrame:
-        located = F.coalesce(in_box(F.col("lon"), F.col("lat")), F.lit(False))
+        located = F.coalesce(in_box(F.col("lon"), F.col("lat"), box), F.lit(False))
         return posts.where(in_languages(F.col("lang"), languages)
                            & (F.col("text").contains("#") | located))
     return keep
