@@ -11,24 +11,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.params import MAX_BROADCAST_ROWS, MAX_LITERAL_ROWS
+from postflow import params
 
 
-def bounded_rows(df: DataFrame, max_rows: int = MAX_LITERAL_ROWS) -> list | None:
+def bounded_rows(df: DataFrame, max_rows: int | None = None) -> list | None:
     """All rows of ``df`` when there are at most ``max_rows``, else None.
 
-    At most ``max_rows + 1`` rows ever reach the driver.
+    The default bound is ``params.MAX_LITERAL_ROWS``, read at call time. At
+    most ``max_rows + 1`` rows ever reach the driver.
     """
-    rows = df.limit(max_rows + 1).collect()
-    return None if len(rows) > max_rows else rows
+    limit = params.MAX_LITERAL_ROWS if max_rows is None else max_rows
+    rows = df.limit(limit + 1).collect()
+    return None if len(rows) > limit else rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
 
+    The default bound is ``params.MAX_BROADCAST_ROWS``, read at call time.
     Larger tables are returned unhinted and joined by shuffle.
     """
-    small = df.limit(max_rows + 1).count() <= max_rows
+    limit = params.MAX_BROADCAST_ROWS if max_rows is None else max_rows
+    small = df.limit(limit + 1).count() <= limit
     return F.broadcast(df) if small else df
 
 

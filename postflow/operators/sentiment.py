@@ -63,11 +63,14 @@ def _double_map(rows) -> Column:
     return F.create_map(*[x for r in rows for x in (F.lit(r[0]), F.lit(float(r[1])))])
 
 
-def modifier_maps(modifiers: DataFrame) -> tuple[Column, Column]:
-    """Booster weights and negator multipliers as literal maps by token."""
+def modifier_maps(modifiers: DataFrame) -> tuple[Column, Column] | None:
+    """Booster weights and negator multipliers as literal maps by token.
+
+    None when the list is too large for literals; the scorer then joins it.
+    """
     rows = bounded_rows(modifiers.select("token", "kind", "weight"))
     if rows is None:
-        raise ValueError("modifier word list is too large to use as a literal map")
+        return None
     boosters = sorted((r.token, r.weight) for r in rows if r.kind == "booster")
     negators = sorted((r.token, r.weight) for r in rows if r.kind == "negator")
     return _double_map(boosters), _double_map(negators)
@@ -82,41 +85,71 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
+def _line_columns(staged: DataFrame, line_col: str) -> list[Column]:
+    line = F.col(line_col)
+    return [F.array_position("_low", "but").cast("int").alias("_but"),
+            F.least(_count_char(line, "!"), F.lit(4)).alias("_excl"),
+            _count_char(line, "?").alias("_quest")]
+
+
+def _tokens(df: DataFrame, line_col: str) -> DataFrame:
+    staged = df.withColumn("_toks", scoring_tokens(F.col(line_col)))
+    staged = staged.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
+    return staged.withColumn("_caps", F.transform("_toks", lambda t: (F.upper(t) == t) & (F.lower(t) != t)))
+
+
 def line_contexts(df: DataFrame, line_col: str, boosters: Column, negators: Column) -> DataFrame:
-    """``df`` with the per-line columns the scorer needs.
+    """``df`` with the per-line columns the scorer needs (literal modifier maps).
 
     The token arrays are built in successive projections, each array once,
-    so no array expression is repeated inside another.
+    so no array expression is repeated inside another. ``_ctx`` zips every
+    token with its own modifier flag and the modifier weights 1, 2 and 3
+    places back.
     """
-    line = F.col(line_col)
-    staged = df.withColumn("_toks", scoring_tokens(line))
-    staged = staged.withColumn("_low", F.transform("_toks", lambda t: F.lower(t)))
-    staged = staged.select(
+    staged = _tokens(df, line_col).select(
         "*",
         F.transform("_low", lambda t: F.coalesce(F.try_element_at(boosters, t), F.lit(0.0))).alias("_boost"),
-        F.transform("_low", lambda t: F.coalesce(F.try_element_at(negators, t), F.lit(1.0))).alias("_neg"),
-        F.transform("_toks", lambda t: (F.upper(t) == t) & (F.lower(t) != t)).alias("_caps"),
-        F.array_position("_low", "but").cast("int").alias("_but"),
-        F.least(_count_char(line, "!"), F.lit(4)).alias("_excl"),
-        _count_char(line, "?").alias("_quest"))
+        F.transform("_low", lambda t: F.coalesce(F.try_element_at(negators, t), F.lit(1.0))).alias("_neg"))
     modifier = F.transform("_low", lambda t: F.map_contains_key(boosters, t) | F.map_contains_key(negators, t))
     boost, negate = F.col("_boost"), F.col("_neg")
     context = F.arrays_zip(
-        F.col("_low").alias("w"), F.col("_caps").alias("caps"), modifier.alias("mod"),
-        _shift(boost, 1, 0.0).alias("b1"), _shift(negate, 1, 1.0).alias("m1"),
-        _shift(boost, 2, 0.0).alias("b2"), _shift(negate, 2, 1.0).alias("m2"),
-        _shift(boost, 3, 0.0).alias("b3"), _shift(negate, 3, 1.0).alias("m3"))
-    return staged.select(
-        *df.columns, context.alias("_ctx"), F.exists("_caps", lambda c: ~c).alias("_cap_diff"),
-        "_but", "_excl", "_quest")
+        F.col("_low").alias("_word"), F.col("_caps").alias("_cap"), modifier.alias("_mod"),
+        _shift(boost, 1, 0.0).alias("_b1"), _shift(negate, 1, 1.0).alias("_m1"),
+        _shift(boost, 2, 0.0).alias("_b2"), _shift(negate, 2, 1.0).alias("_m2"),
+        _shift(boost, 3, 0.0).alias("_b3"), _shift(negate, 3, 1.0).alias("_m3"))
+    return staged.select(*df.columns, context.alias("_ctx"), F.exists("_caps", lambda c: ~c).alias("_cap_diff"),
+                         *_line_columns(staged, line_col))
+
+
+def word_contexts(df: DataFrame, line_col: str) -> DataFrame:
+    """Like :func:`line_contexts`, with the words 1, 2 and 3 places back
+    instead of their weights, for modifier lists that are joined."""
+    staged = _tokens(df, line_col)
+    low = F.col("_low")
+    context = F.arrays_zip(low.alias("_word"), F.col("_caps").alias("_cap"),
+                           _shift(low, 1, "").alias("_w1"), _shift(low, 2, "").alias("_w2"),
+                           _shift(low, 3, "").alias("_w3"))
+    return staged.select(*df.columns, context.alias("_ctx"), F.exists("_caps", lambda c: ~c).alias("_cap_diff"),
+                         *_line_columns(staged, line_col))
+
+
+def _join_modifiers(exploded: DataFrame, table: DataFrame) -> DataFrame:
+    """Modifier flag of each token and weights of the words 1-3 places back, by join."""
+    out = exploded.join(table.select(F.col("_mt").alias("_word"), F.lit(True).alias("_mod")), "_word", "left")
+    for k in (1, 2, 3):
+        weights = table.select(F.col("_mt").alias(f"_w{k}"), F.col("_mb").alias(f"_b{k}"),
+                               F.col("_mm").alias(f"_m{k}"))
+        out = out.join(weights, f"_w{k}", "left")
+    return out.drop("_w1", "_w2", "_w3")
 
 
 def _contribution(rules: SentimentRules) -> Column:
-    c = F.col("_c")
-    v = F.when(c.mod, F.lit(0.0)).otherwise(F.coalesce(F.col("_valence"), F.lit(0.0)))
-    v = F.when(c.caps & F.col("_cap_diff") & (v != 0), v + F.signum(v) * rules.caps_boost).otherwise(v)
+    v = F.when(F.coalesce(F.col("_mod"), F.lit(False)), F.lit(0.0)).otherwise(
+        F.coalesce(F.col("_valence"), F.lit(0.0)))
+    v = F.when(F.col("_cap") & F.col("_cap_diff") & (v != 0), v + F.signum(v) * rules.caps_boost).otherwise(v)
     for k, w in enumerate(rules.back_weights, start=1):
-        b, m = c[f"b{k}"], c[f"m{k}"]
+        b = F.coalesce(F.col(f"_b{k}"), F.lit(0.0))
+        m = F.coalesce(F.col(f"_m{k}"), F.lit(1.0))
         v = F.when(v != 0, (v + F.signum(v) * b * w) * m).otherwise(v)
     but = F.col("_but")
     return (F.when((but > 0) & (F.col("_pos") < but - 1), v * rules.but_before)
@@ -144,9 +177,14 @@ class SentimentScorer:
 
     def __init__(self, lexicon: DataFrame, modifiers: DataFrame, rules: SentimentRules = DEFAULT_RULES):
         self.rules = rules
-        self.boosters, self.negators = modifier_maps(modifiers)
+        self.maps = modifier_maps(modifiers)
+        if self.maps is None:
+            self.modifier_table = broadcast_if_small(modifiers.select(
+                F.col("token").alias("_mt"),
+                F.when(F.col("kind") == "booster", F.col("weight")).otherwise(F.lit(0.0)).alias("_mb"),
+                F.when(F.col("kind") == "negator", F.col("weight")).otherwise(F.lit(1.0)).alias("_mm")))
         self.lexicon = broadcast_if_small(
-            lexicon.select(F.col("token").alias("_w"), F.col("valence").alias("_valence")))
+            lexicon.select(F.col("token").alias("_lex"), F.col("valence").alias("_valence")))
 
     def score(self, df: DataFrame, line_col: str, out: str = "compound") -> DataFrame:
         """``df`` with the compound score of ``line_col`` in ``out``; rows kept 1:1.
@@ -157,12 +195,16 @@ class SentimentScorer:
         """
         cols = df.columns
         keyed = df.withColumn(_SID, F.monotonically_increasing_id())
-        prepared = line_contexts(keyed, line_col, self.boosters, self.negators)
+        if self.maps is not None:
+            prepared = line_contexts(keyed, line_col, *self.maps)
+        else:
+            prepared = word_contexts(keyed, line_col)
         exploded = prepared.select(_SID, *cols, "_cap_diff", "_but", "_excl", "_quest",
-                                   F.posexplode_outer("_ctx").alias("_pos", "_c"))
-        joined = exploded.join(self.lexicon, exploded["_c"]["w"] == self.lexicon["_w"], "left")
-        per_line = joined.groupBy(_SID, *cols, "_excl", "_quest").agg(
-            F.sum(_contribution(self.rules)).alias("_s"))
+                                   F.posexplode_outer("_ctx").alias("_pos", "_c")).select("*", "_c.*").drop("_c")
+        if self.maps is None:
+            exploded = _join_modifiers(exploded, self.modifier_table)
+        joined = exploded.join(self.lexicon, exploded["_word"] == self.lexicon["_lex"], "left")
+        per_line = joined.groupBy(_SID, *cols, "_excl", "_quest").agg(F.sum(_contribution(self.rules)).alias("_s"))
         return per_line.select(*cols, compound_from_sum(F.col("_s"), F.col("_excl"), F.col("_quest"),
                                                         self.rules).alias(out))
 

@@ -73,9 +73,8 @@ class TopicDictionary:
         """Lines holding at least one keyword token, each line kept once."""
         if self.kw_map is not None:
             return df.where(deciding_keyword(F.col(line_col), self.kw_map).isNotNull())
-        base = df.withColumn(_ROW_ID, F.monotonically_increasing_id())
-        hits = _token_hits(base, line_col, self.keywords).select(_ROW_ID)
-        return base.join(hits, _ROW_ID, "left_semi").drop(_ROW_ID)
+        topic = "_filter_topic"
+        return assign_topics_by_join(df, line_col, self.keywords, topic).where(F.col(topic) != "").drop(topic)
 
     def classify(self, df: DataFrame, line_col: str, out: str = "topic") -> DataFrame:
         """Lines that have a topic, with it in ``out``.
@@ -97,12 +96,24 @@ def assign_topics(df: DataFrame, line_col: str, keywords: DataFrame, out: str =
 
 def assign_topics_by_join(df: DataFrame, line_col: str, keywords: DataFrame,
                           out: str = "topic") -> DataFrame:
-    """Join form of :func:`assign_topics`, for dictionaries of any size."""
-    base = df.withColumn(_ROW_ID, F.monotonically_increasing_id())
-    first = (_token_hits(base, line_col, keywords)
-             .groupBy(_ROW_ID).agg(F.min_by("topic", "_pos").alias(out)))
-    return (base.join(first, _ROW_ID, "left")
-            .withColumn(out, F.coalesce(F.col(out), F.lit(""))).drop(_ROW_ID))
+    """Join form of :func:`assign_topics`, for dictionaries of any size.
+
+    One pass: every line's tokens are exploded next to a row id, the
+    dictionary is left-joined (broadcast when its size allows) and the first
+    match per line is taken with ``min_by``; the line's own columns are
+    grouping keys beside the id, so the line never has to be joined back.
+    """
+    cols = df.columns
+    keyed = df.withColumn(_ROW_ID, F.monotonically_increasing_id())
+    tokens = keyed.select(_ROW_ID, *cols,
+                          F.posexplode_outer(space_tokens(F.col(line_col))).alias("_pos", "_tok"))
+    normed = tokens.withColumn("_kw", norm_tag(F.col("_tok")))
+    winners = broadcast_if_small(topic_winners(keywords).select(F.col("keyword").alias("_kw"),
+                                                                F.col("topic").alias("_topic")))
+    joined = normed.join(winners, "_kw", "left")
+    first = joined.groupBy(_ROW_ID, *cols).agg(
+        F.min_by("_topic", F.when(F.col("_topic").isNotNull(), F.col("_pos"))).alias("_first"))
+    return first.select(*cols, F.coalesce(F.col("_first"), F.lit("")).alias(out))
 
 
 def filter_by_topics(df: DataFrame, line_col: str, keywords: DataFrame) -> DataFrame:
