@@ -15,6 +15,8 @@ WHITE_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
 WORD_PATTERN = r"[#@]?[\p{L}\p{N}_]+"
 # A history header: 11 hyphens, a space, the batch time, a space, 11 hyphens.
 HEADER_PATTERN = r"^-{11} (\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}) -{11}\z"
+# The same header with each field of the time captured.
+HEADER_FIELDS = r"^-{11} (\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2}) -{11}\z"
 # A count in snapshot text: a base-10 integer with an optional sign.
 INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
@@ -61,17 +63,28 @@ def format_count(key: Column, n: Column) -> Column:
     return F.concat(F.rpad(key, width, F.lit(" ")), F.lit(" "), n.cast("string"))
 
 
+def utc_wall_clock(ts: Column) -> Column:
+    """The UTC wall-clock time of a timestamp, whatever the session time zone."""
+    return F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def format_header(batch_time: Column) -> Column:
     """History header: the batch time in UTC between two runs of 11 hyphens."""
-    return F.concat(F.lit(HEADER_RULE + " "), F.date_format(batch_time, "yyyy-MM-dd HH:mm:ss"),
+    return F.concat(F.lit(HEADER_RULE + " "), F.date_format(utc_wall_clock(batch_time), "yyyy-MM-dd HH:mm:ss"),
                     F.lit(" " + HEADER_RULE))
 
 
 def header_time(line: Column) -> Column:
-    """The batch time of a header line, or null for any other line."""
-    stamp = F.regexp_extract(line, HEADER_PATTERN, 1)
-    return F.when(line.rlike(HEADER_PATTERN),
-                  F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss")))
+    """The batch time (UTC) of a header line, or null for any other line."""
+    def part(i):
+        return F.regexp_extract(line, HEADER_FIELDS, i).cast("int")
+    stamp = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
+    return F.when(line.rlike(HEADER_PATTERN), stamp)
 
 
 def count_fields(line: Column) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.messages import parse_strict, post_fields, reject_reason
+from postflow.functions.text import utc_date
 
 OK = "ok"
 
@@ -51,7 +52,7 @@ def reject_summary(classified: DataFrame) -> DataFrame:
     aggregate, which holds one row per reason.
     """
     reason = F.coalesce(F.col("reason"), F.lit(OK))
-    daily = classified.groupBy(F.to_date("received_at").alias("day"), reason.alias("reason")).agg(
+    daily = classified.groupBy(utc_date(F.col("received_at")).alias("day"), reason.alias("reason")).agg(
         F.count(F.lit(1)).alias("messages"))
     day_total = F.sum("messages").over(Window.partitionBy("day"))
     return daily.withColumn("share", F.col("messages") / day_total)
