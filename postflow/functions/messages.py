@@ -19,14 +19,27 @@ NON_STRING_TEXT = "non_string_text"
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def parse_strict(value: Column) -> Column:
-    """The message as a VARIANT, or null unless it is exactly one JSON value."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+def parse_wrapped(value: Column) -> Column:
+    """The message inside ``[...]`` parsed as a VARIANT (null when not JSON)."""
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+
+
+def single_value(wrapped: Column) -> Column:
+    """The one JSON value of a wrapped message, or null unless there is exactly one."""
     single = (F.try_variant_get(wrapped, "$[0]", "variant").isNotNull()
               & F.try_variant_get(wrapped, "$[1]", "variant").isNull())
     return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+def parse_strict(value: Column) -> Column:
+    """The message as a VARIANT, or null unless it is exactly one JSON value.
+
+    In a plan, prefer projecting :func:`parse_wrapped` into its own column
+    and applying :func:`single_value` to it, so the text is parsed once.
+    """
+    return single_value(parse_wrapped(value))
+
+
 def _field(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "variant")
 
@@ -36,11 +49,14 @@ def _type(doc: Column, path: str) -> Column:
 
 
 def reject_reason(doc: Column) -> Column:
-    """Why a parsed message is rejected, or null for a valid one."""
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    """Why a parsed message is rejected, or null for a valid one.
+
+    A top-level 'text' exists only in an object, so a missing field covers
+    arrays and scalars too, without describing the whole document.
+    """
     text = _field(doc, "$.text")
     return (F.when(doc.isNull(), F.lit(BAD_JSON))
-            .when(~is_object | text.isNull(), F.lit(MISSING_TEXT))
+            .when(text.isNull(), F.lit(MISSING_TEXT))
             .when(F.schema_of_variant(text) != "STRING", F.lit(NON_STRING_TEXT)))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.messages import parse_strict, post_fields, reject_reason
+from postflow.functions.messages import parse_wrapped, post_fields, reject_reason, single_value
 from postflow.functions.text import utc_date
 
 OK = "ok"
@@ -28,9 +28,16 @@ def one_per_offset(messages: DataFrame) -> DataFrame:
 
 
 def classify_messages(messages: DataFrame) -> DataFrame:
-    """Messages with their parsed document and rejection ``reason`` (null if valid)."""
-    doc = parse_strict(F.col("value"))
-    return messages.withColumn("_doc", doc).withColumn("reason", reject_reason(F.col("_doc")))
+    """Messages with their parsed document and rejection ``reason`` (null if valid).
+
+    The text is parsed once, as the output of a one-row generator: a later
+    filter on the reason cannot be pushed below a generator, so it never
+    copies the parse into the filter, and every other expression only
+    navigates the parsed value.
+    """
+    parsed = messages.select("*", F.inline(F.array(F.struct(parse_wrapped(F.col("value")).alias("_wrapped")))))
+    parsed = parsed.withColumn("_doc", single_value(F.col("_wrapped"))).drop("_wrapped")
+    return parsed.withColumn("reason", reject_reason(F.col("_doc")))
 
 
 def parse_posts(classified: DataFrame) -> DataFrame:
