@@ -101,6 +101,15 @@ def count_fields(line: Column) -> Column:
     return F.when(ok, F.struct(F.get(fields, 0).alias("key"), n.alias("n")))
 
 
+def count_rows(line: Column) -> Column:
+    """Generator of ``key, n`` for a well-formed count line, nothing otherwise.
+
+    Exploding the one-element array both filters and projects, so the line
+    is parsed once (a filter on a projected column would parse it twice).
+    """
+    return F.inline(F.array_compact(F.array(count_fields(line))))
+
+
 def make_key(topic: Column, sentiment: Column) -> Column:
     """The 'topic:sentiment' key of snapshot and history text."""
     return F.concat(topic, F.lit(":"), sentiment)

@@ -14,15 +14,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from postflow.functions.text import HEADER_PATTERN, count_fields, header_time
+from postflow.functions.text import HEADER_PATTERN, count_rows, header_time
 
 BLOCK_LINES = 1 << 16
 
 
 def parse_count_lines(lines: DataFrame, keep: tuple = ("run_id", "app", "line_no")) -> DataFrame:
     """Well-formed count lines as ``keep…, key, n``; every other line dropped."""
-    parsed = lines.select(*keep, count_fields(F.col("line")).alias("_kv"))
-    return parsed.where(F.col("_kv").isNotNull()).select(*keep, "_kv.key", "_kv.n")
+    return lines.select(*keep, count_rows(F.col("line")))
 
 
 def parse_history(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
@@ -51,14 +50,13 @@ def parse_history(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame
         "*",
         F.sum(F.col("_is_hdr").cast("int")).over(in_block).alias("_h_in"),
         F.last("_hdr", ignorenulls=True).over(in_block).alias("_t_in"))
-    counts = scanned.select("run_id", "app", "line_no", "_blk", "_h_in", "_t_in",
-                            count_fields(F.col("line")).alias("_kv")).where(F.col("_kv").isNotNull())
+    counts = scanned.select("run_id", "app", "line_no", "_blk", "_h_in", "_t_in", count_rows(F.col("line")))
     joined = counts.join(carry, ["run_id", "_blk"], "left")
     return joined.select(
         "run_id", "app", "line_no",
         F.coalesce("_t_in", "_t_before").alias("batch_time"),
         (F.col("_h_in") + F.coalesce("_h_before", F.lit(0))).cast("int").alias("block"),
-        F.col("_kv.key").alias("key"), F.col("_kv.n").alias("n"))
+        "key", "n")
 
 
 def latest_counts(parsed: DataFrame) -> DataFrame:

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import count_fields
+from postflow.functions.text import count_rows
 from postflow.sources.relay import read_lines
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """Well-formed count lines of a snapshot folder as ``key, n``."""
-    parsed = read_lines(spark, path).select(count_fields(F.col("line")).alias("kv"))
-    return parsed.where(F.col("kv").isNotNull()).select("kv.key", "kv.n")
+    return read_lines(spark, path).select(count_rows(F.col("line")))
