@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import is_hashtag, norm_tag, space_tokens
-from postflow.operators.lookup import broadcast_if_small
+from postflow.operators.lookup import bounded_rows, broadcast_if_small, string_array
 
 
 def keep_watchlist(tokens: DataFrame, watch: DataFrame, token_col: str = "token") -> DataFrame:
@@ -96,16 +96,35 @@ def line_hashtags(line):
     return F.array_sort(F.array_distinct(F.filter(tags, lambda t: t != "")))
 
 
+def _frequent_tags_only(tagged: DataFrame, min_lines: int) -> DataFrame:
+    """Each line's tags narrowed to tags that appear on at least ``min_lines`` lines.
+
+    A pair can reach ``min_lines`` only if both of its tags do, so this cut
+    is exact. The frequent tags are a size-checked literal; a larger set is
+    semi-joined in one pass and regrouped by line.
+    """
+    per_tag = (tagged.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("c"))
+               .where(F.col("c") >= min_lines).select("tag"))
+    rows = bounded_rows(per_tag)
+    if rows is not None:
+        frequent = string_array(sorted(r.tag for r in rows))
+        return tagged.select(F.array_sort(F.array_intersect("tags", frequent)).alias("tags"))
+    keyed = tagged.withColumn("_line", F.monotonically_increasing_id())
+    exploded = keyed.select("_line", F.explode("tags").alias("tag"))
+    kept = exploded.join(broadcast_if_small(per_tag), "tag", "left_semi")
+    return kept.groupBy("_line").agg(F.array_sort(F.collect_list("tag")).alias("tags")).select("tags")
+
+
 def hashtag_pairs(lines: DataFrame, min_lines: int = 5, line_col: str = "line") -> DataFrame:
     """Lines holding both tags of each unordered pair of distinct hashtags.
 
-    Tags are gathered per line inside the row, so no shuffle happens before
-    the pair count; pairs are formed within one line only, so their number
-    per line is bounded by the line's length, and the count pre-aggregates
-    map-side.
+    Tags are gathered per line inside the row. Pairs are formed within one
+    line only, after narrowing its tags to those frequent enough to belong
+    to a reported pair, and the count pre-aggregates map-side.
     """
-    tags = lines.select(line_hashtags(F.col(line_col)).alias("tags")).where(F.size("tags") >= 2)
-    a = tags.select("tags", F.posexplode("tags").alias("i", "tag_a"))
+    tagged = lines.select(line_hashtags(F.col(line_col)).alias("tags")).where(F.size("tags") >= 2)
+    narrowed = _frequent_tags_only(tagged, min_lines).where(F.size("tags") >= 2)
+    a = narrowed.select("tags", F.posexplode("tags").alias("i", "tag_a"))
     pairs = a.select("tag_a", F.explode(F.slice("tags", F.col("i") + 2, 1 << 20)).alias("tag_b"))
     return (pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("lines"))
             .where(F.col("lines") >= min_lines))

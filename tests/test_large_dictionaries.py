@@ -13,7 +13,8 @@ def collect(df):
 
 JOBS = [relay.assign_line_topic, relay.topic_line_filter, relay.topic_keyword_hits, relay.topic_sentiment_counts,
         relay.line_sentiment_scores,
-        posts.subscription_term_match, posts.watched_hashtag_counts, posts.user_watched_tag_counts]
+        posts.subscription_term_match, posts.watched_hashtag_counts, posts.user_watched_tag_counts,
+        posts.hashtag_pair_counts]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
