@@ -49,7 +49,7 @@ def test_batches_restart_and_resume(spark, scratch):
         ["covid19" + " " * 33 + " 2", "vaccines" + " " * 32 + " 2", "deltavariant" + " " * 28 + " 1"],
     ]
     idle = run_trending(spark, src, out)
-    assert idle.printed == []
+    assert len(idle.printed) == 0
     put_file(src, "3.txt", ["#vaccines"], 4_000)
     resumed = run_trending(spark, src, out)
     assert [line.split() for line in resumed.printed[0][1:]] == [["vaccines", "3"], ["covid19", "2"],
