@@ -2,8 +2,9 @@
 
 A message is parsed once into a VARIANT. Strict JSON means one value,
 double-quoted, without duplicate keys and with nothing after it; the parser
-already rejects single quotes and duplicate keys, and wrapping the text in
-``[...]`` and asking for exactly one element rejects trailing text.
+already rejects single quotes and duplicate keys. Trailing text is rejected by
+parsing the message inside ``[...]`` and also inside ``{"v":...}``: text after
+the value could close one of the two, but never both.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 def parse_wrapped(value: Column) -> Column:
     """The message inside ``[...]`` parsed as a VARIANT (null when not JSON)."""
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}")))
+    return F.when(field.isNotNull(), F.try_parse_json(F.concat(F.lit("["), value, F.lit("]"))))
 
 
 def single_value(wrapped: Column) -> Column:

@@ -122,7 +122,7 @@ def key_topic(key: Column) -> Column:
 
 def key_sentiment(key: Column) -> Column:
     """Text between the first and second ':' ('' when there is none)."""
-    rest = F.when(F.instr(key, ":") > 0, F.substring(key, F.instr(key, ":") + 1, 1 << 30))
+    rest = F.when(F.instr(key, ":") > 0, F.substring(key, F.instr(key, ":") + 1, F.length(key)))
     return F.coalesce(F.substring_index(rest, ":", 1), F.lit(""))
 
 

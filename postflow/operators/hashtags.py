@@ -96,45 +96,19 @@ def line_hashtags(line):
     return F.array_sort(F.array_distinct(F.filter(tags, lambda t: t != "")))
 
 
-# Lines with more distinct hashtags than this are narrowed before pairing.
-PAIR_DIRECT_MAX = 16
-
-
-def _frequent_tags_only(tagged: DataFrame, counted: DataFrame, min_lines: int) -> DataFrame:
-    """Each line's tags narrowed to tags that appear on at least ``min_lines`` lines.
-
-    A pair can reach ``min_lines`` only if both of its tags do, so the cut
-    is exact. ``counted`` holds the lines whose tags are counted; the tags
-    of ``tagged`` are exploded next to a line id, semi-joined with the
-    frequent tags (broadcast when small) and regrouped in one pass.
-    """
-    frequent = (counted.select(F.explode("tags").alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("c"))
-                .where(F.col("c") >= min_lines).select("tag"))
-    keyed = tagged.withColumn("_line", F.monotonically_increasing_id())
-    exploded = keyed.select("_line", F.explode("tags").alias("tag"))
-    kept = exploded.join(broadcast_if_small(frequent), "tag", "left_semi")
-    return kept.groupBy("_line").agg(F.array_sort(F.collect_list("tag")).alias("tags")).select("tags")
-
-
 def _pairs(tagged: DataFrame) -> DataFrame:
     a = tagged.select("tags", F.posexplode("tags").alias("i", "tag_a"))
-    return a.select("tag_a", F.explode(F.slice("tags", F.col("i") + 2, 1 << 20)).alias("tag_b"))
+    return a.select("tag_a", F.explode(F.slice("tags", F.col("i") + 2, F.size("tags"))).alias("tag_b"))
 
 
 def hashtag_pairs(lines: DataFrame, min_lines: int = 5, line_col: str = "line") -> DataFrame:
     """Lines holding both tags of each unordered pair of distinct hashtags.
 
     Tags are gathered per line inside the row and pairs are formed within
-    one line only. A line with up to ``PAIR_DIRECT_MAX`` distinct tags (at
-    most 120 pairs) is paired directly; a longer line is first narrowed to
-    tags frequent enough to belong to a reported pair, so no line emits a
-    number of pairs that grows with its length beyond what can be reported.
-    The count pre-aggregates map-side.
+    one line only; the count pre-aggregates map-side.
     """
     tagged = lines.select(line_hashtags(F.col(line_col)).alias("tags")).where(F.size("tags") >= 2)
-    short = tagged.where(F.size("tags") <= PAIR_DIRECT_MAX)
-    long = _frequent_tags_only(tagged.where(F.size("tags") > PAIR_DIRECT_MAX), tagged, min_lines)
-    pairs = _pairs(short).unionByName(_pairs(long.where(F.size("tags") >= 2)))
+    pairs = _pairs(tagged)
     return (pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("lines"))
             .where(F.col("lines") >= min_lines))
 
@@ -146,5 +120,5 @@ def tag_shares(counts: DataFrame, by: str = "user_id") -> DataFrame:
     never gathered into a single window partition.
     """
     totals = counts.groupBy("tag").agg(F.sum("n").alias("_total"))
-    return (counts.join(broadcast_if_small(totals), "tag")
+    return (counts.join(totals, "tag")
             .withColumn("share", F.col("n") / F.col("_total")).drop("_total"))

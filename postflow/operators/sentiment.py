@@ -88,7 +88,7 @@ def _count_char(text: Column, ch: str) -> Column:
 def _line_columns(staged: DataFrame, line_col: str) -> list[Column]:
     line = F.col(line_col)
     return [F.array_position("_low", "but").cast("int").alias("_but"),
-            F.least(_count_char(line, "!"), F.lit(4)).alias("_excl"),
+            _count_char(line, "!").alias("_excl"),
             _count_char(line, "?").alias("_quest")]
 
 
@@ -161,7 +161,7 @@ def compound_from_sum(total: Column, excl: Column, quest: Column,
                       rules: SentimentRules = DEFAULT_RULES) -> Column:
     """Punctuation emphasis and normalisation of a line's valence sum."""
     s = F.round(F.coalesce(total, F.lit(0.0)), 9)
-    emphasis = excl * rules.exclaim_step + (
+    emphasis = F.least(excl, F.lit(rules.exclaim_max)) * rules.exclaim_step + (
         F.when(quest > 3, F.lit(rules.question_many))
         .when(quest > 1, quest * rules.question_step).otherwise(F.lit(0.0)))
     s = F.when(s > 0, s + emphasis).when(s < 0, s - emphasis).otherwise(F.lit(0.0))
@@ -186,14 +186,17 @@ class SentimentScorer:
         self.lexicon = broadcast_if_small(
             lexicon.select(F.col("token").alias("_lex"), F.col("valence").alias("_valence")))
 
-    def score(self, df: DataFrame, line_col: str, out: str = "compound") -> DataFrame:
+    def score(self, df: DataFrame, line_col: str, out: str = "compound", carry: tuple | None = None) -> DataFrame:
         """``df`` with the compound score of ``line_col`` in ``out``; rows kept 1:1.
 
+        ``carry`` names the columns to keep; without the line among them, its
+        text isn't shuffled.
+
         Identical lines stay separate rows. A line without scoring tokens
         scores 0.0. The carried columns are grouping keys next to a unique
         row id, so the aggregation stays a hash aggregation.
         """
-        cols = df.columns
+        cols = df.columns if carry is None else list(carry)
         keyed = df.withColumn(_SID, F.monotonically_increasing_id())
         if self.maps is not None:
             prepared = line_contexts(keyed, line_col, *self.maps)
@@ -208,9 +211,9 @@ class SentimentScorer:
         return per_line.select(*cols, compound_from_sum(F.col("_s"), F.col("_excl"), F.col("_quest"),
                                                         self.rules).alias(out))
 
-    def label(self, df: DataFrame, line_col: str) -> DataFrame:
+    def label(self, df: DataFrame, line_col: str, carry: tuple | None = None) -> DataFrame:
         """``df`` with ``compound`` and ``sentiment`` for each line."""
-        scored = self.score(df, line_col)
+        scored = self.score(df, line_col, carry=carry)
         return scored.withColumn("sentiment", label_sentiment(F.col("compound"), self.rules))
 
 
@@ -241,18 +244,19 @@ class LineClassifier:
         self.topics = TopicDictionary(keywords)
         self.scorer = SentimentScorer(lexicon, modifiers, rules)
 
-    def classify(self, df: DataFrame, line_col: str) -> DataFrame:
+    def classify(self, df: DataFrame, line_col: str, carry: tuple | None = None) -> DataFrame:
         """Lines with a topic, labelled: ``df…, topic, compound, sentiment``.
 
         The topic filter runs first, so only matching lines are scored.
         """
-        return self.scorer.label(self.topics.classify(df, line_col), line_col)
+        return self.scorer.label(self.topics.classify(df, line_col), line_col, carry)
 
 
 def classify_lines(df: DataFrame, line_col: str, keywords: DataFrame, lexicon: DataFrame,
-                   modifiers: DataFrame, rules: SentimentRules = DEFAULT_RULES) -> DataFrame:
-    """Lines with a topic, labelled: ``df…, topic, compound, sentiment``."""
-    return LineClassifier(keywords, lexicon, modifiers, rules).classify(df, line_col)
+                   modifiers: DataFrame, rules: SentimentRules = DEFAULT_RULES,
+                   carry: tuple | None = None) -> DataFrame:
+    """Lines with a topic, labelled: ``df…, topic, compound, sentiment``, or only ``carry`` of the first two."""
+    return LineClassifier(keywords, lexicon, modifiers, rules).classify(df, line_col, carry)
 
 
 def topic_sentiment_counts(classified: DataFrame, by: tuple = ()) -> DataFrame:

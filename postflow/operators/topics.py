@@ -30,24 +30,30 @@ def topic_winners(keywords: DataFrame) -> DataFrame:
     return best.select("keyword", F.col("w.topic").alias("topic"), F.col("w.topic_rank").alias("topic_rank"))
 
 
-def keyword_map(keywords: DataFrame) -> Column | None:
-    """Keyword -> winning topic as a literal map, or None for a large dictionary."""
+def keyword_map(keywords: DataFrame) -> tuple[Column | None, list[str]]:
+    """Keyword -> winning topic as a literal map, with its keys; no map for a large dictionary."""
     rows = bounded_rows(topic_winners(keywords))
-    return None if rows is None else string_map(sorted((r.keyword, r.topic) for r in rows))
+    if rows is None:
+        return None, []
+    return string_map(sorted((r.keyword, r.topic) for r in rows)), sorted(r.keyword for r in rows)
 
 
 def normed_tokens(line: Column) -> Column:
     return F.transform(space_tokens(line), lambda t: norm_tag(t))
 
 
-def deciding_keyword(line: Column, kw_map: Column) -> Column:
-    """Normalised leftmost token that is a keyword, or null."""
-    return F.get(F.filter(normed_tokens(line), lambda t: F.map_contains_key(kw_map, t)), 0)
+def deciding_keyword(line: Column, known: list[str]) -> Column:
+    """Normalised leftmost token that is a keyword, or null.
+
+    The test against the list of keywords is a hash lookup, so its cost per
+    token does not grow with the dictionary; a literal map is searched from end to end.
+    """
+    return F.get(F.filter(normed_tokens(line), lambda t: t.isin(known)), 0)
 
 
-def line_topic(line: Column, kw_map: Column) -> Column:
+def line_topic(line: Column, kw_map: Column, known: list[str]) -> Column:
     """Topic of the leftmost keyword token, '' when no token matches."""
-    return F.coalesce(F.try_element_at(kw_map, deciding_keyword(line, kw_map)), F.lit(""))
+    return F.coalesce(F.try_element_at(kw_map, deciding_keyword(line, known)), F.lit(""))
 
 
 def _token_hits(df: DataFrame, line_col: str, keywords: DataFrame) -> DataFrame:
@@ -61,18 +67,18 @@ class TopicDictionary:
 
     def __init__(self, keywords: DataFrame):
         self.keywords = keywords
-        self.kw_map = keyword_map(keywords)
+        self.kw_map, self.known = keyword_map(keywords)
 
     def assign(self, df: DataFrame, line_col: str, out: str = "topic") -> DataFrame:
         """``df`` with the topic of each line in ``out`` ('' when none)."""
         if self.kw_map is not None:
-            return df.withColumn(out, line_topic(F.col(line_col), self.kw_map))
+            return df.withColumn(out, line_topic(F.col(line_col), self.kw_map, self.known))
         return assign_topics_by_join(df, line_col, self.keywords, out)
 
     def filter(self, df: DataFrame, line_col: str) -> DataFrame:
         """Lines holding at least one keyword token, each line kept once."""
         if self.kw_map is not None:
-            return df.where(deciding_keyword(F.col(line_col), self.kw_map).isNotNull())
+            return df.where(deciding_keyword(F.col(line_col), self.known).isNotNull())
         topic = "_filter_topic"
         return assign_topics_by_join(df, line_col, self.keywords, topic).where(F.col(topic) != "").drop(topic)
 
@@ -85,7 +91,7 @@ class TopicDictionary:
         """
         if self.kw_map is None:
             return assign_topics_by_join(df, line_col, self.keywords, out).where(F.col(out) != "")
-        topic = F.try_element_at(self.kw_map, deciding_keyword(F.col(line_col), self.kw_map))
+        topic = F.try_element_at(self.kw_map, deciding_keyword(F.col(line_col), self.known))
         return df.select("*", F.explode(F.array_compact(F.array(topic))).alias(out))
 
 
@@ -135,12 +141,12 @@ def keyword_hits(lines: DataFrame, keywords: DataFrame, line_col: str = "line")
     """
     pairs = keywords.select("keyword", "topic").distinct()
     winners = topic_winners(keywords)
-    kw_map = keyword_map(keywords)
+    kw_map, known = keyword_map(keywords)
     if kw_map is not None:
         normed = lines.select(normed_tokens(F.col(line_col)).alias("_t"))
         per_line = normed.select(
-            F.get(F.filter("_t", lambda t: F.map_contains_key(kw_map, t)), 0).alias("_decider"),
-            F.array_distinct(F.filter("_t", lambda t: F.map_contains_key(kw_map, t))).alias("_present"))
+            F.get(F.filter("_t", lambda t: t.isin(known)), 0).alias("_decider"),
+            F.array_distinct(F.filter("_t", lambda t: t.isin(known))).alias("_present"))
         decided = (per_line.where(F.col("_decider").isNotNull())
                    .groupBy(F.col("_decider").alias("keyword")).agg(F.count(F.lit(1)).alias("decided")))
         present = (per_line.select(F.explode("_present").alias("keyword"))

@@ -26,9 +26,9 @@ def _dicts(spark, tables_dir):
             read_table(spark, tables_dir, "modifier_words"))
 
 
-def _classified(spark, tables_dir) -> DataFrame:
+def _classified(spark, tables_dir, carry: tuple | None = None) -> DataFrame:
     keywords, lexicon, modifiers = _dicts(spark, tables_dir)
-    return classify_lines(_relay(spark, tables_dir), "line", keywords, lexicon, modifiers)
+    return classify_lines(_relay(spark, tables_dir), "line", keywords, lexicon, modifiers, carry=carry)
 
 
 def topic_line_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def line_sentiment_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Relay lines per topic and sentiment label."""
-    return count_classified(_classified(spark, tables_dir))
+    return count_classified(_classified(spark, tables_dir, carry=("topic",)))
 
 
 def sentiment_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def sentiment_key_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_sentiment_history(spark: SparkSession, tables_dir: str, interval: str = "1 hour") -> DataFrame:
     """Running topic-sentiment totals at every interval end of arrival time."""
-    return running_totals(_classified(spark, tables_dir), "arrived_at", ("topic", "sentiment"), interval)
+    return running_totals(_classified(spark, tables_dir, carry=("topic", "arrived_at")), "arrived_at", ("topic", "sentiment"), interval)
 
 
 def batch_header_lines(spark: SparkSession, tables_dir: str, interval: str = "2 seconds") -> DataFrame:
@@ -140,14 +140,14 @@ def post_topic_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFra
     """Topic-sentiment counts over whole posts (line breaks read as spaces)."""
     keywords, lexicon, modifiers = _dicts(spark, tables_dir)
     units = _post_units(spark, tables_dir, whole_posts=True)
-    return count_classified(classify_lines(units, "line", keywords, lexicon, modifiers))
+    return count_classified(classify_lines(units, "line", keywords, lexicon, modifiers, carry=("topic",)))
 
 
 def topic_sentiment_by_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-line topic-sentiment counts over archived posts, by post language."""
     keywords, lexicon, modifiers = _dicts(spark, tables_dir)
     units = _post_units(spark, tables_dir, whole_posts=False)
-    return count_classified(classify_lines(units, "line", keywords, lexicon, modifiers), by=("lang",))
+    return count_classified(classify_lines(units, "line", keywords, lexicon, modifiers, carry=("topic", "lang")), by=("lang",))
 
 
 def topic_keyword_expansion(spark: SparkSession, tables_dir: str, min_lines: int = 20,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from postflow.functions.messages import parse_strict
 from pyspark.sql import functions as F
 
 from postflow.operators import feed as FD
@@ -106,3 +107,11 @@ def test_archive_upsert_matches_plain_python(spark, tables):
             best[p.post_id] = cand
     got = sorted(tuple(r) for r in feed.post_archive_upsert(spark, tables).collect())
     assert got == sorted(v[1] for v in best.values())
+
+
+def test_text_after_the_value_is_rejected(spark):
+    # Made-up messages whose trailing text would close a wrapper around them.
+    bad = ['{"text":"hi"}] x', '{"text":"a"}],[1', '{"text":"a"},"w":1', '{"text":"a"} {}', '{"text":"a"}}', '{"text":"a"}]']
+    rows = spark.createDataFrame([(v,) for v in [*bad, '{"text":"a"}']], "value STRING")
+    kept = rows.where(parse_strict(F.col("value")).isNotNull()).collect()
+    assert [r.value for r in kept] == ['{"text":"a"}']

@@ -31,28 +31,39 @@ def run_trending(spark, src, out, checkpoint=None, **kw):
     stop = spark.createDataFrame([], "tag STRING")
     lines = read_lines(spark, src, streaming=True, max_files_per_trigger=1)
     checkpoint = checkpoint or f"{out}/checkpoint"
-    outputs = trending.trending_outputs(out, checkpoint, console=False, **kw)
+    outputs = trending.trending_outputs(out, checkpoint, **{"console": False, **kw})
     query = trending.start_trending(lines, watch, stop, out, checkpoint=checkpoint, trigger=ONCE, outputs=outputs)
     query.awaitTermination()
     return outputs
 
 
-def test_batches_restart_and_resume(spark, scratch):
+def printed_batches(capsys):
+    """Console lines since the last call, one list per batch, without the headers."""
+    batches = []
+    for line in capsys.readouterr().out.splitlines():
+        if line.startswith("-----------"):
+            batches.append([])
+        elif batches:
+            batches[-1].append(line)
+    return batches
+
+
+def test_batches_restart_and_resume(spark, scratch, capsys):
     src, out = f"{scratch}/in", f"{scratch}/out"
     put_file(src, "0.txt", ["#COVID19 #COVID19 #vaccines"], 1_000)
     put_file(src, "1.txt", ["nothing here"], 2_000)
     put_file(src, "2.txt", ["#DeltaVariant #vaccines"], 3_000)
-    first = run_trending(spark, src, out)
-    assert [p[1:] for p in first.printed] == [
+    run_trending(spark, src, out, console=True)
+    assert printed_batches(capsys) == [
         ["covid19" + " " * 33 + " 2", "vaccines" + " " * 32 + " 1"],
         ["covid19" + " " * 33 + " 2", "vaccines" + " " * 32 + " 1"],
         ["covid19" + " " * 33 + " 2", "vaccines" + " " * 32 + " 2", "deltavariant" + " " * 28 + " 1"],
     ]
-    idle = run_trending(spark, src, out)
-    assert len(idle.printed) == 0
+    run_trending(spark, src, out, console=True)
+    assert printed_batches(capsys) == []
     put_file(src, "3.txt", ["#vaccines"], 4_000)
-    resumed = run_trending(spark, src, out)
-    assert [line.split() for line in resumed.printed[0][1:]] == [["vaccines", "3"], ["covid19", "2"],
+    resumed = run_trending(spark, src, out, console=True)
+    assert [line.split() for line in printed_batches(capsys)[0]] == [["vaccines", "3"], ["covid19", "2"],
                                                                  ["deltavariant", "1"]]
     history = read_history(spark, resumed)
     assert history.select("batch_id").distinct().count() == 4
