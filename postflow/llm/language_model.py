@@ -69,7 +69,7 @@ class Words(dict):
 
     def read(self, texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of all tokens of ``texts``, and how many each text has."""
-        if len(self) > 700_000:
+        if len(self) > 300_000:
             self.clear()
             self.__init__(self.counts)
         ids = [np.fromiter(map(self.__getitem__, (*(t or "").encode().lower().split(), END)), np.int32) for t in texts]
@@ -153,7 +153,7 @@ def count_words(docs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 total.update((text or "").encode().lower().split())
             total[END] += len(batch)
-            if len(total) > 700_000:
+            if len(total) > 400_000:
                 yield rows()
                 total.clear()
         yield rows()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.tables import ascii_lower, table, words
+from postflow.llm.tables import ascii_lower, stored, table, words
 
 BLOCK = 100_000    # windows sent to the documents at once
 
@@ -75,5 +75,5 @@ def leaked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without those that hold a passage of a benchmark item."""
-    leaks = find_leaks(docs, items).where("contaminated and doc_id is not null").select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti")
+    leaks = stored(find_leaks(docs, items).where("contaminated and doc_id is not null").select("doc_id").distinct())
+    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)

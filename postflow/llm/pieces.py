@@ -127,14 +127,14 @@ class Pieces:
 class Encoder:
     """Encodes texts in batches and keeps the splits of words that it has met."""
 
-    def __init__(self, pieces: Pieces, remember: int = 600_000):
+    def __init__(self, pieces: Pieces, remember: int = 40_000):
         self.pieces, self.remember, self.seen = pieces, remember, {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Ids of ``texts``, each as it is, without a space put before it."""
         out: list[np.ndarray] = []
-        for k in range(0, len(texts), 500):
-            split = [WORD.findall(t) for t in texts[k:k + 500]]
+        for k in range(0, len(texts), 100):
+            split = [WORD.findall(t) for t in texts[k:k + 100]]
             if len(self.seen) > self.remember:
                 self.seen.clear()
             new = sorted(set(chain.from_iterable(split)) - self.seen.keys(), key=len)

@@ -35,7 +35,7 @@ class Buckets(dict):
     """Buckets of the tokens seen so far."""
 
     def __missing__(self, token: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[token] = found = token_bucket(token)
         return found

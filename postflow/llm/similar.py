@@ -2,8 +2,9 @@
 
 1. Every text becomes a sorted set of hashed n-grams. Texts with equal sets are
    one from here on.
+   A set's id is its hash.
 2. Sets that reach the threshold share one of their rarest n-grams. Each such
-   n-gram brings its documents into the tile of the smallest id among them.
+   n-gram brings its sets into the tile of the smallest id among them.
 3. In a tile, documents are compared with those in the band of sizes that can
    reach the threshold. Bit counts of hashed bitmaps bound each overlap from
    above; only documents with a possible partner get their full sets.
@@ -22,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm.tables import table
+from postflow.llm.tables import stored, table
 from postflow.session import shared_root
 
 RARITY_BUCKETS = 1 << 16
@@ -35,7 +36,7 @@ class WordHashes(dict):
     """Hashes of the words met so far."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 200_000:
             self.clear()
         self[word] = found = xxhash.xxh3_64_intdigest(word)
         return found
@@ -55,6 +56,11 @@ def ngram_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
+def set_id(grams: np.ndarray) -> int | None:
+    """A hash that equal sets share; the empty set has none."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None
+
+
 def bitmap(grams: np.ndarray) -> np.ndarray:
     """``grams`` hashed to BITS bits."""
     bits = np.zeros(BITS, np.uint8)
@@ -125,7 +131,7 @@ def rarity(docs: DataFrame, size: int) -> np.ndarray:
 
 
 def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """``doc_id, n, key, rare, bits``: set size and identity, rarest n-grams and bitmap."""
+    """``doc_id, n, id, rare, bits``: size and identity of the set, its rarest n-grams and its bitmap."""
     levels = rarity(docs, size)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -137,18 +143,17 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 order = (levels[(grams % np.uint64(RARITY_BUCKETS)).astype(np.int64)] << np.uint64(57)) | (grams >> np.uint64(7))
                 needed = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
                 rare = np.partition(order, needed - 1)[:needed] if needed else order
-                rows.append((doc_id, len(grams), xxhash.xxh3_128_digest(grams.tobytes()) if needed else None, rare.view(np.int64), bitmap(grams).tobytes()))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "key", "rare", "bits"])
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out
+                rows.append((doc_id, len(grams), set_id(grams), rare.view(np.int64), bitmap(grams).tobytes()))
+            out = pd.DataFrame(rows, columns=["doc_id", "n", "id", "rare", "bits"])
+            yield out.astype({"doc_id": "Int64", "id": "Int64"})
 
     shared_root(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n int, key binary, rare array<long>, bits binary").checkpoint()
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n int, id long, rare array<long>, bits binary").checkpoint()
 
 
 def tiles(sets: DataFrame) -> DataFrame:
     """``tile, leader, id`` of the documents to compare; ``leader`` is the smallest id at a shared n-gram."""
-    rare = sets.select("id", F.explode_outer("rare").alias("gram"))
+    rare = sets.select("id", F.explode_outer("rare").alias("gram")).where("gram is not null")
     leaders = rare.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
     members = rare.join(leaders.select("gram", "leader"), "gram").select("leader", "id").distinct().checkpoint()
     parts = members.count() // BLOCK + 1
@@ -186,9 +191,8 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     within reach. Null, empty and blank texts have no n-grams and link with
     nothing. Rows with the same id are one document in links.
     """
-    described = describe(docs, size, percent)
-    same = described.where("key is not null and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("n", "rare", "bits")])
-    dealt = tiles(same.select("id", "rare")).join(same.select("id", "n", "bits"), "id")
+    sets = describe(docs, size, percent)
+    shapes = sets.where("id is not null").groupBy("id").agg(F.first("n").alias("n"), F.first("bits").alias("bits"))
 
     def sift(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values(["n", "id"], ignore_index=True)
@@ -200,24 +204,38 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.assign(n=tile["grams"].map(len)).sort_values(["n", "id"], ignore_index=True)
-        sets, ids, out = [np.asarray(g).view(np.uint64) for g in tile["grams"]], tile["id"].to_numpy(), []
+        full, ids, out = [np.asarray(g).view(np.uint64) for g in tile["grams"]], tile["id"].to_numpy(), []
         for rows in tile.groupby("leader").indices.values():
-            group = groups_of([sets[r] for r in rows], percent)
+            group = groups_of([full[r] for r in rows], percent)
             out += [(ids[r], ids[rows[g]]) for r, g in zip(rows, group) if rows[g] != r]
         return pd.DataFrame(out, columns=["a", "b"])
 
-    def sets_of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        hashes = WordHashes()
-        for texts in batches:
-            yield pd.Series([ngram_set(t, size, hashes).view(np.int64) for t in texts])
+    close = tiles(sets).join(shapes, "id").groupBy("tile").applyInPandas(sift, "tile string, leader long, id long").checkpoint()
+    links = close.join(full_sets(docs, close, size), "id").groupBy("tile").applyInPandas(link, "a long, b long")
+    placed = sets.select("doc_id", "n", "id").join(connected(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
+    first = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
+    return placed.join(first, "group", "left").select(
+        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
+
+
+def full_sets(docs: DataFrame, close: DataFrame, size: int) -> DataFrame:
+    """``id, grams`` of the sets in ``close``, made from the texts again.
+
+    A bitmap of fixed size over their ids tells the tasks which texts to skip;
+    the few others that it lets through find no partner in the join.
+    """
+    slots = 1 << 22
+    wanted = np.zeros(slots, bool)
+    wanted[close.select(F.pmod("id", F.lit(slots)).cast("int").alias("slot")).distinct().toPandas()["slot"]] = True
+    packed = np.packbits(wanted)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, ask = WordHashes(), np.unpackbits(packed)
+        for batch in batches:
+            found = [(set_id(grams), grams.view(np.int64)) for grams in (ngram_set(t, size, hashes) for t in batch["text"]) if len(grams) and ask[set_id(grams) % slots]]
+            yield pd.DataFrame(found, columns=["id", "grams"])
 
-    close = dealt.groupBy("tile").applyInPandas(sift, "tile string, leader long, id long").checkpoint()
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(close.select("id").distinct(), "id").dropDuplicates(["id"])
-    grams = texts.select("id", F.pandas_udf(sets_of, "array<long>")("text").alias("grams"))
-    links = close.join(grams, "id").groupBy("tile").applyInPandas(link, "a long, b long")
-    found = same.select("key", "id").join(connected(links), "id", "left").select("key", F.coalesce("component", "id").alias("component"))
-    return described.select("doc_id", "n", "key").join(found, "key", "left").select(
-        "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+    return docs.select("text").mapInPandas(run, "id long, grams array<long>").groupBy("id").agg(F.first("grams").alias("grams"))
 
 
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,8 +246,11 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest id of each group of near-duplicates.
 
-    Rows without an id can't be grouped and stay; repeated rows count once.
+    Rows without an id can't be grouped and stay. Repeated rows count once.
     """
     groups = link_similar(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).unionByName(docs.where("doc_id is null"))
+    gone = stored(groups.where("doc_id <> component_id").select("doc_id").distinct())
+    twice = stored(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
+    left = docs.join(gone, "doc_id", "left_anti")
+    again = left.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(twice, "doc_id", "left_anti").unionByName(again).select(docs.columns)

@@ -7,14 +7,28 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.session import new_work_dir
+
 # Everything in ASCII but digits and letters; what is beyond ASCII belongs to words.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored table. Whole texts are long, so Python gets them in batches of few rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read again.
+
+    Spark then knows their size, and sends them to all tasks if they are few.
+    """
+    path = new_work_dir(rows.sparkSession, "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -121,7 +121,7 @@ def pieces(word: str) -> list[str]:
     return [word[k:k + LONGEST] for k in range(0, max(len(word) - LONGEST // 2, 1), LONGEST // 2)]
 
 
-def worst_margins(machine: WordMachine, remember: int = 1_000_000):
+def worst_margins(machine: WordMachine, remember: int = 200_000):
     """A function from a batch of texts to the margin of each one's most toxic word.
 
     Margins of seen words are kept, up to ``remember`` of them at a time.
@@ -152,7 +152,7 @@ def worst_margins(machine: WordMachine, remember: int = 1_000_000):
             found.update("".join(x.split()) for x in SPELT_OUT.findall(text))
             waiting.append(found)
             size += len(text)
-            if size > 4_000_000:
+            if size > 1_000_000:
                 flush()
                 size = 0
         flush()
