@@ -56,9 +56,9 @@ def ngram_set(text: str | None, size: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(out)
 
 
-def set_id(grams: np.ndarray) -> int | None:
-    """A hash that equal sets share; the empty set has none."""
-    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63) if len(grams) else None
+def set_id(grams: np.ndarray) -> int:
+    """A hash that equal sets share."""
+    return xxhash.xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
@@ -144,11 +144,12 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 needed = len(grams) - (percent * len(grams) + 99) // 100 + 1 if len(grams) else 0
                 rare = np.partition(order, needed - 1)[:needed] if needed else order
                 rows.append((doc_id, len(grams), set_id(grams), rare.view(np.int64), bitmap(grams).tobytes()))
-            out = pd.DataFrame(rows, columns=["doc_id", "n", "id", "rare", "bits"])
-            yield out.astype({"doc_id": "Int64", "id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n", "id", "rare", "bits"])
 
     shared_root(docs.sparkSession)
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, n int, id long, rare array<long>, bits binary").checkpoint()
+    # Ids travel as text, since pandas turns whole numbers beside nulls into floating-point ones.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, n int, id long, rare array<long>, bits binary")
+    return found.select(F.col("doc_id").cast("long"), "n", F.when(F.col("n") > 0, F.col("id")).alias("id"), "rare", "bits").checkpoint()
 
 
 def tiles(sets: DataFrame) -> DataFrame:
