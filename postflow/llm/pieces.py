@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -106,6 +107,10 @@ class Pieces:
         """Ids of pieces; a character without a piece becomes its UTF-8 bytes."""
         return tuple(chain.from_iterable((self.ids[p],) if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text that ``ids`` stand for, without the space put before it."""
+        return b"".join(map(self.text.__getitem__, ids.tolist())).decode()[1:]
+
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores from each of the first places of a chunk to each place from ``size`` on.
 
@@ -196,21 +201,36 @@ def encode_giants(texts: DataFrame, pieces: Pieces, chunk: int) -> DataFrame:
     return whole.select("key", F.flatten("parts.ids").alias("ids"))
 
 
-def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
-    """``doc_id, ids`` of every document; null texts have null ids and empty ones none."""
-    pieces = Pieces(model_file)
+def with_ids(docs: DataFrame, pieces: Pieces, chunk: int, decoded: bool) -> DataFrame:
+    """``doc_id, ids`` of every document and, if ``decoded``, the hash of the text that its ids give back.
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    Both are made in one pass, so that a task needs one Python process.
+    """
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = Encoder(pieces)
         for texts in batches:
-            ids = iter(encoder.encode([" " + t for t in texts if t]))
-            yield pd.Series([None if t is None else next(ids) if t else [] for t in texts])
+            found = iter(encoder.encode([" " + t for t in texts if t]))
+            ids = [None if t is None else next(found) if t else np.empty(0, np.int32) for t in texts]
+            yield pd.DataFrame({"ids": ids, "text_sha256": [hash_of(i) for i in ids]})
+
+    def hash_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for many in batches:
+            yield many.map(hash_of)
+
+    def hash_of(ids: np.ndarray | None) -> str | None:
+        return sha256(pieces.decode(ids).encode()).hexdigest() if decoded and ids is not None else None
 
     size = F.coalesce(F.length("text"), F.lit(0))
-    usual = docs.where(size < chunk).select("doc_id", F.pandas_udf(encode, "array<int>")("text").alias("ids"))
+    usual = docs.where(size < chunk).select("doc_id", F.pandas_udf(encode, "ids array<int>, text_sha256 string")("text").alias("e"))
     giant = docs.where(size >= chunk).select("doc_id", F.sha2("text", 256).alias("key"), "text")
     ids = encode_giants(giant.select("key", "text").dropDuplicates(["key"]), pieces, chunk)
-    return usual.unionByName(giant.select("doc_id", "key").join(ids, "key").select("doc_id", "ids"))
+    ids = ids.select("key", "ids", F.pandas_udf(hash_all, "string")("ids").alias("text_sha256"))
+    return usual.select("doc_id", "e.*").unionByName(giant.select("doc_id", "key").join(ids, "key").drop("key"))
+
+
+def encode_documents(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
+    """``doc_id, ids`` of every document; null texts have null ids and empty ones none."""
+    return with_ids(docs, Pieces(model_file), chunk, decoded=False).select("doc_id", "ids")
 
 
 def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
@@ -219,7 +239,7 @@ def decode_documents(encoded: DataFrame, model_file: str) -> DataFrame:
 
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for many in batches:
-            yield pd.Series([None if ids is None else b"".join(map(pieces.text.__getitem__, ids.tolist())).decode()[1:] for ids in many])
+            yield pd.Series([None if ids is None else pieces.decode(ids) for ids in many])
 
     return encoded.withColumn("text", F.pandas_udf(decode, "string")("ids"))
 
@@ -229,10 +249,10 @@ def default_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encoded_then_decoded(docs: DataFrame, model_file: str) -> DataFrame:
+def encoded_then_decoded(docs: DataFrame, model_file: str, chunk: int = CHUNK) -> DataFrame:
     """``doc_id, ids, n_ids, text_sha256`` of every document; the hash is that of the decoded text."""
-    decoded = decode_documents(encode_documents(docs, model_file), model_file)
-    return decoded.select("doc_id", "ids", F.size("ids").alias("n_ids"), F.sha2("text", 256).alias("text_sha256"))
+    found = with_ids(docs, Pieces(model_file), chunk, decoded=True)
+    return found.select("doc_id", "ids", F.size("ids").alias("n_ids"), "text_sha256")
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

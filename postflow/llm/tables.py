@@ -15,7 +15,7 @@ WORD_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored table. Whole texts are long, so Python gets them in batches of few rows."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
