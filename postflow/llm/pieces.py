@@ -27,6 +27,7 @@ CHUNK = 50_000     # characters; longer texts are cut
 SHORT = 40         # words up to this length are split many at a time
 WORD = re.compile(r" *[^ ]+| +")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
+TOP_BITS = np.uint64(46)
 
 
 class Pieces:
@@ -59,7 +60,9 @@ class Pieces:
             codes = np.array(own_size, f"U{size}").view(np.uint32).reshape(-1, size).astype(np.uint64)
             keys = (codes * powers[:size]).sum(axis=1, dtype=np.uint64)
             order = np.argsort(keys)
-            self.hashed.append((np.append(keys[order], np.uint64(2**64 - 1)), np.append(np.array([self.scores[p] for p in own_size])[order], -np.inf)))
+            likely = np.zeros(1 << 18, bool)  # by the highest bits of a key, so that most lookups end here
+            likely[keys >> TOP_BITS] = True
+            self.hashed.append((np.append(keys[order], np.uint64(2**64 - 1)), np.append(np.array([self.scores[p] for p in own_size])[order], -np.inf), likely))
 
     def cut_short(self, words: list[str]) -> list[list[str]]:
         """Best splits of short words of similar length, all at once."""
@@ -71,11 +74,12 @@ class Pieces:
             key = np.zeros(len(words), np.uint64)
             for size in range(1, min(self.longest, width - start) + 1):
                 key += codes[:, start + size - 1] * self.powers[size - 1]
-                keys, scores = self.hashed[size - 1]
-                at = np.searchsorted(keys, key)
-                score = np.where(keys[at] == key, scores[at], self.unknown if size == 1 else -np.inf) + best[start]
-                better = score > best[start + size]
-                best[start + size][better], back[start + size][better] = score[better], size
+                keys, scores, likely = self.hashed[size - 1]
+                some = np.flatnonzero(likely[key >> TOP_BITS]) if size > 1 else np.arange(len(words))
+                at = np.searchsorted(keys, key[some])
+                score = np.where(keys[at] == key[some], scores[at], self.unknown if size == 1 else -np.inf) + best[start, some]
+                better = score > best[start + size, some]
+                best[start + size, some[better]], back[start + size, some[better]] = score[better], size
         steps, out = back.T.tolist(), []
         for word, step in zip(words, steps):
             end, parts = len(word), []
@@ -105,7 +109,10 @@ class Pieces:
 
     def to_ids(self, parts: list[str]) -> tuple[int, ...]:
         """Ids of pieces; a character without a piece becomes its UTF-8 bytes."""
-        return tuple(chain.from_iterable((self.ids[p],) if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
+        try:
+            return tuple([self.ids[p] for p in parts])
+        except KeyError:
+            return tuple(chain.from_iterable((self.ids[p],) if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for, without the space put before it."""
@@ -132,7 +139,7 @@ class Pieces:
 class Encoder:
     """Encodes texts in batches and keeps the splits of words that it has met."""
 
-    def __init__(self, pieces: Pieces, remember: int = 40_000):
+    def __init__(self, pieces: Pieces, remember: int = 200_000):
         self.pieces, self.remember, self.seen = pieces, remember, {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
