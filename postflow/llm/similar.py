@@ -155,8 +155,9 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
 def tiles(sets: DataFrame) -> DataFrame:
     """``tile, leader, id`` of the documents to compare; ``leader`` is the smallest id at a shared n-gram."""
     rare = sets.select("id", F.explode_outer("rare").alias("gram")).where("gram is not null")
-    leaders = rare.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last")
-    members = rare.join(leaders.select("gram", "leader"), "gram").select("leader", "id").distinct().checkpoint()
+    # Most n-grams belong to one set. Two queries, so that only one shuffle of all n-grams is on disk at a time.
+    leaders = stored(rare.groupBy("gram").agg(F.min("id").alias("leader"), F.max("id").alias("last")).where("leader < last").select("gram", "leader"))
+    members = stored(rare.join(leaders, "gram").select("leader", "id").distinct())
     parts = members.count() // BLOCK + 1
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     dealt = members.join(blocks, "leader").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))

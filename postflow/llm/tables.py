@@ -11,6 +11,7 @@ from postflow.session import new_work_dir
 
 # Everything in ASCII but digits and letters; what is beyond ASCII belongs to words.
 WORD_BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -23,10 +24,17 @@ def stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared folder and read again.
 
     Spark then knows their size, and sends them to all tasks if they are few.
+    The shuffle files behind them are dropped at once, not when the driver next
+    collects its garbage.
     """
-    path = new_work_dir(rows.sparkSession, "rows")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark, path = rows.sparkSession, new_work_dir(rows.sparkSession, "rows")
+    before = spark.conf.get(DROP_SHUFFLES)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def ascii_lower(text: Column) -> Column:
