@@ -25,7 +25,7 @@ from postflow.llm.tables import table
 
 CHUNK = 50_000     # characters; longer texts are cut
 SHORT = 40         # words up to this length are split many at a time
-WORD = re.compile(r" *[^ ]+| +")
+WORD = re.compile(r" *[^ \n]+| +|\n+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 TOP_BITS = np.uint64(46)
 
@@ -35,7 +35,8 @@ class Pieces:
 
     A model of merge ranks has no probabilities; there Zipf's law gives them.
     Spaces stand for the model's own space mark. Pieces must not go on after a
-    space that follows other characters, so that words split independently.
+    space that follows other characters, nor hold a line break beside others, so
+    that words split independently.
     """
 
     def __init__(self, model_file: str):
@@ -43,8 +44,8 @@ class Pieces:
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))]
         self.ids = {model.id_to_piece(i).replace("▁", " "): i for i in plain}
-        if any(re.search("[^ ] ", piece) for piece in self.ids):
-            raise ValueError("pieces that span words are not supported")
+        if any(re.search("[^ ] |[^\n]\n|\n[^\n]", piece) for piece in self.ids):
+            raise ValueError("pieces that span words or lines are not supported")
         own = np.array([model.get_score(i) for i in plain])
         ranks = np.array_equal(own, np.round(own))
         values = -np.log(np.maximum(-own, 0) + 2) if ranks else own
@@ -139,7 +140,7 @@ class Pieces:
 class Encoder:
     """Encodes texts in batches and keeps the splits of words that it has met."""
 
-    def __init__(self, pieces: Pieces, remember: int = 200_000):
+    def __init__(self, pieces: Pieces, remember: int = 500_000):
         self.pieces, self.remember, self.seen = pieces, remember, {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
