@@ -2,8 +2,8 @@
 
 Words are compared by the character subsequences that they share, with a
 penalty for gaps, so an insult is still found with characters put into it.
-The kernel is approximated by its values at a few landmark words (Nyström),
-which turns the machine into a linear one. The most toxic word of a document
+The kernel is taken at landmark words only, all insults among them, which
+turns the machine into a linear one. The most toxic word of a document
 decides its score, scaled to a probability on labelled documents.
 """
 
@@ -21,6 +21,7 @@ from postflow.llm.tables import fold, labelled_sample, table
 
 LONGEST = 24            # longer words are cut into overlapping pieces of this length
 DECAY = np.float32(0.6)  # of a shared subsequence for each character it spans
+SHARPNESS = 4           # power of the likeness, so that only close words count
 LETTERS = re.compile(r"[\W_]+")
 SPELT_OUT = re.compile(r"(?<!\S)(?:[^\W_]\s+){2,}[^\W_](?!\S)")
 WORDS_SPLIT = r"[^\p{L}\p{N}]+"
@@ -53,60 +54,78 @@ def shared_subsequences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+class Landmarks:
+    """Words with which others are compared."""
+
+    def __init__(self, words: list[str]):
+        self.codes = as_codes(words)
+        self.letters = letter_bits(self.codes)
+        self.spare = np.bitwise_count(self.letters) // 6
+        self.own = shared_subsequences(self.codes, self.codes)
+
+    def likeness(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Numbers of words and of landmarks that are alike, with their likeness from 0 to 1.
+
+        A word that lacks more than one in six letters of a landmark is not compared with it.
+        """
+        codes = as_codes(words)
+        have, sizes = letter_bits(codes), (codes > 0).sum(axis=1)
+        order, size = np.argsort(sizes, kind="stable"), max(1_000_000 // len(self.letters), 1)
+        for block in (order[k:k + size] for k in range(0, len(order), size)):
+            rows, marks = np.nonzero(np.bitwise_count(self.letters & ~have[block, None]) <= self.spare)
+            for k in range(0, len(rows), 20_000):
+                row, mark = block[rows[k:k + 20_000]], marks[k:k + 20_000]
+                once, at = np.unique(row, return_inverse=True)
+                letters = codes[once, :max(sizes[once].max(), 1)]
+                scale = np.sqrt(np.maximum(shared_subsequences(letters, letters)[at] * self.own[mark], 1e-9))
+                yield row, mark, shared_subsequences(letters[at], self.codes[mark]) / scale
+
+    def closest(self, words: list[str]) -> np.ndarray:
+        """Likeness of each word to the landmark that is most like it."""
+        out = np.zeros(len(words))
+        for row, _, alike in self.likeness(words):
+            np.maximum.at(out, row, alike)
+        return out
+
+    def similarities(self, words: list[str]) -> np.ndarray:
+        """Likeness of each word to each landmark."""
+        out = np.zeros((len(words), len(self.letters)))
+        for row, mark, alike in self.likeness(words):
+            out[row, mark] = alike
+        return out
+
+
 class WordMachine:
     """A linear machine on similarities to landmark words.
 
-    The kernel also has an exact part: a word met in training keeps its side.
+    Every toxic word is a landmark, and so is every clean word that is easily
+    taken for one. The kernel also has an exact part: a word met in training
+    keeps its side.
     """
 
-    def __init__(self, toxic: list[str], clean: list[str], landmarks: int = 32, rounds: int = 400):
-        rng = np.random.default_rng(7)
-        gapped = [w[:k] + c + w[k:] for w in toxic for k, c in zip(rng.integers(1, len(w), 2), rng.choice(list("x-1*"), 2))]
-        self.landmarks = toxic[:landmarks]
+    def __init__(self, toxic: list[str], clean: list[str], steps: int = 12):
         self.known = {**dict.fromkeys(clean, -1.0), **dict.fromkeys(toxic, 2.0)}
-        words = [*toxic, *gapped, *clean]
+        self.landmarks = Landmarks(toxic + [w for w, alike in zip(clean, Landmarks(toxic).closest(clean)) if alike > 0.6])
+        gapped = [w[:k] + c + w[k:] for w in toxic for k in range(1, len(w)) for c in "x1"]
         side = np.repeat([1.0, -1.0], [len(toxic) + len(gapped), len(clean)])
-        self.codes = as_codes(self.landmarks)
-        self.letters = letter_bits(self.codes)
-        base = self.similarities(self.landmarks)
-        values, vectors = np.linalg.eigh(base + 1e-3 * np.eye(len(base)))
-        self.whiten = (vectors / np.sqrt(np.maximum(values, 1e-3))).astype(np.float32)
-        x = np.c_[self.features(words), np.ones(len(words))]
-        cost = np.where(side > 0, 0.5 / (side > 0).sum(), 0.5 / max((side < 0).sum(), 1))
+        x = np.c_[self.landmarks.similarities([*toxic, *gapped, *clean]) ** SHARPNESS, np.ones(len(side))]
+        cost = np.where(side > 0, 1 / (side > 0).sum(), 1 / max((side < 0).sum(), 1))
         w = np.zeros(x.shape[1])
-        for step in range(1, rounds + 1):  # subgradient descent on the hinge loss
+        for _ in range(steps):  # Newton steps on the squared hinge loss
             wrong = side * (x @ w) < 1
-            w -= (1e-3 * w - (cost * side * wrong) @ x) * 8 / np.sqrt(step)
-        self.weights = w.astype(np.float32)
-
-    def similarities(self, words: list[str]) -> np.ndarray:
-        """Likeness of each word to each landmark, from 0 to 1."""
-        codes = as_codes(words)
-        own, theirs = shared_subsequences(codes, codes), shared_subsequences(self.codes, self.codes)
-        return shared_subsequences(codes[:, None], self.codes[None]) / np.sqrt(np.maximum(np.outer(own, theirs), 1e-9))
-
-    def features(self, words: list[str]) -> np.ndarray:
-        blocks = [words[k:k + 2000] for k in range(0, len(words), 2000)]
-        return np.concatenate([self.similarities(x) @ self.whiten for x in blocks])
+            pull = (x[wrong] * cost[wrong, None]).T
+            w = np.linalg.solve(pull @ x[wrong] + 1e-5 * np.eye(len(w)), pull @ side[wrong])
+        self.weights, self.offset = w[:-1], w[-1]
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Signed distance from the border, from -1 to 2.
 
-        Words met in training have the ends of that scale to themselves. A word that lacks more than one in six letters of every landmark is far
-        from all of them and gets -1 without a comparison.
+        Words met in training have the ends of that scale to themselves.
         """
-        out = np.full(len(words), -1, np.float32)
-        if words:
-            have = letter_bits(as_codes(words))
-            spare = np.bitwise_count(self.letters) // 6
-            near = np.zeros(len(words), bool)
-            for bits, most in zip(self.letters, spare):
-                near |= np.bitwise_count(bits & ~have) <= most
-            if near.any():
-                close = [words[k] for k in np.flatnonzero(near)]
-                out[near] = np.c_[self.features(close), np.ones(len(close), np.float32)] @ self.weights
-        out = np.clip(out, -1, 1.5)
-        return np.array([self.known.get(w, m) for w, m in zip(words, out.tolist())], np.float32)
+        out = np.full(len(words), self.offset)
+        for row, mark, alike in self.landmarks.likeness(words):
+            out += np.bincount(row, alike ** SHARPNESS * self.weights[mark], len(words))
+        return np.array([self.known.get(w, m) for w, m in zip(words, np.clip(out, -1, 1.5).tolist())], np.float32)
 
 
 def letter_bits(codes: np.ndarray) -> np.ndarray:
@@ -161,13 +180,15 @@ def worst_margins(machine: WordMachine, remember: int = 200_000):
     return score
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000, terms: int = 400) -> tuple[WordMachine, float] | None:
+def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000, examples: int = 2000) -> tuple[WordMachine, float] | None:
     """Machine and border between clean and toxic documents.
 
     It learns from at most ``per_class`` documents of each label. A word counts
     once for each different word before it, so that copies of one document do
     not make its words look toxic. Words that stand in toxic documents more
-    often than chance allows are its toxic examples. None if there are none.
+    often than chance allows are its toxic examples, all of them. Its clean ones
+    are common words, others by chance and all that are like a toxic one. None
+    if there are no examples.
     """
     sample = labelled_sample(docs, labels, F.col("toxic"), per_class).where("label < 2")
     split = sample.select("label", F.split(F.lower(F.coalesce("text", F.lit(""))), WORDS_SPLIT).alias("w"))
@@ -180,12 +201,17 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000, terms: int
         return None
     rare = -np.log(total.toxic / (total.toxic + total.clean))
     marked = counts.where((F.col("toxic") * float(rare) > 12) & (F.col("toxic") > 20 * F.col("clean")))
-    toxic = [r.word for r in marked.orderBy(F.desc("toxic"), "word").limit(terms).collect()]
-    common = counts.where("clean > toxic").orderBy(F.desc("clean"), "word").limit(5 * terms)
-    others = counts.where("clean > 0 and 20 * clean >= toxic").orderBy(F.xxhash64("word"), "word").limit(10 * terms)
-    clean = sorted({r.word for r in common.union(others).collect()} - set(toxic))
+    toxic = [r.word for r in marked.orderBy(F.desc("toxic"), "word").collect()]
+    if not toxic:
+        counts.unpersist()
+        return None
+    harmless = counts.where("clean > 0 and 20 * clean >= toxic")
+    common = counts.where("clean > toxic").orderBy(F.desc("clean"), "word").limit(examples)
+    others = harmless.orderBy(F.xxhash64("word"), "word").limit(2 * examples)
+    alike = harmless.where(F.pandas_udf(closeness_to(toxic), "double")("word") > 0.4)
+    clean = sorted({r.word for r in common.union(others).union(alike).collect()} - set(toxic))
     counts.unpersist()
-    if not toxic or not clean:
+    if not clean:
         return None
     machine = WordMachine(toxic, clean)
     worst = F.pandas_udf(margins_of(machine), "float")
@@ -197,6 +223,14 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000, terms: int
     return machine, float(best.mean())
 
 
+def closeness_to(toxic: list[str]):
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        landmarks = Landmarks(toxic)
+        for words in batches:
+            yield pd.Series(landmarks.closest(words.tolist()))
+    return run
+
+
 def margins_of(machine: WordMachine):
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         score = worst_margins(machine)
