@@ -1,6 +1,7 @@
 """Secret scan: candidate strings judged by a random forest, and redaction.
 
-A pattern proposes long strings with digits. The forest then removes the false
+Patterns propose long strings with digits, strings that begin like known keys
+and whatever is assigned to a credential word. The forest then removes the false
 positives among them by length, character transitions, the share covered by
 dictionary words, the path of the text and the words beside the candidate. It
 is trained on labelled findings; a starter set comes with the library.
@@ -21,6 +22,8 @@ from postflow.llm.tables import table
 
 CANDIDATE = re.compile(r"[A-Za-z0-9_+/-]{16,}")
 CREDENTIAL_WORDS = re.compile(r"(?i)token|passw|pwd|secret|api.?key|access.?key|credential|auth|bearer|private")
+KEY_STARTS = re.compile(r"AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|npm_|xox[a-z]-|sk[-_]")
+ASSIGNED = re.compile(r"""(?i)(?:token|passw|pwd|secret|api.?key|access.?key|credential|auth|bearer|private)[\w-]*["']?\s*[=:]>?\s*(?:bearer\s+|basic\s+)?(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"']\S*))""")
 HARMLESS_WORDS = re.compile(r"(?i)commit|sha|md5|checksum|digest|uuid|revision|order|invoice|isbn|card|phone|build")
 HARMLESS_PATHS = re.compile(r"(?i)test|example|sample|fixture|mock|docs")
 COMMON_PARTS = re.compile(r"(?i)the|and|tion|ing|ent|your|key|name|file|user|data|test|example|value|content|page|list|config|index|width|version|image|http|com|here")
@@ -44,7 +47,14 @@ def describe(value: str, before: str, after: str, path: str) -> list[float]:
     covered = sum(len(m) for m in COMMON_PARTS.findall(value)) / len(value)
     return [len(value), changes, *shares, len(set(value)) / len(value), covered,
             bool(HARMLESS_PATHS.search(path)), bool(CREDENTIAL_WORDS.search(before)), bool(HARMLESS_WORDS.search(before)),
-            before.endswith(("=", ":", '"', "'", "= ", ": ")), after[:1] in ("\"", "'"), value[:4].isupper() and value[:4].isalpha()]
+            before.endswith(("=", ":", '"', "'", "= ", ": ")), after[:1] in ("\"", "'"), value[:4].isupper() and value[:4].isalpha(),
+            bool(KEY_STARTS.match(value)), value[0] in "$<{%*" or value[-1] in ")>}*"]
+
+
+def propose(text: str) -> list[tuple[int, int]]:
+    """Start and end of each string in ``text`` that may be a secret. They can overlap."""
+    spots = {m.span() for m in CANDIDATE.finditer(text) if re.search(r"\d", m[0]) or KEY_STARTS.match(m[0])}
+    return sorted(spots | {m.span(m.lastindex) for m in ASSIGNED.finditer(text)})
 
 
 def starter_findings(count: int = 3000, seed: int = 11) -> list[Finding]:
@@ -59,9 +69,14 @@ def starter_findings(count: int = 3000, seed: int = 11) -> list[Finding]:
     prose = lambda: " ".join(word() for _ in range(3)) + " "
     put = lambda names: str(rng.choice(names.split())) + str(rng.choice(['="', ' = "', "=", ": ", ": '"]))
     keys, sums = "token password secret api_key access_key auth_token", "commit sha256 md5 checksum uuid revision build"
-    secret = [lambda: ("AKIA" + draw(upper, 16), prose()), lambda: (draw(hexed, rng.integers(16, 65)), prose() + put(keys)),
+    marks = mixed + "!@#$%^&*.?-_" * 2
+    named = lambda: str(rng.choice(["required", "none", "null", "true", "changeme", "string", "hidden", word(), word() + "."]))
+    call = lambda: str(rng.choice(["get_{}()", "${{{}}}", "<{}>", "{{{{{}}}}}", "os.environ[{}]", "self.{}", "********"])).format(word())
+    secret = [lambda: ("AKIA" + draw(upper, 16), prose()), lambda: ("AKIA" + draw(upper[:26], 16), prose()),
+              lambda: (draw(marks, rng.integers(7, 30)), prose() + put(keys)), lambda: (word() + draw(marks, rng.integers(4, 8)), prose() + put(keys)), lambda: (draw(hexed, rng.integers(16, 65)), prose() + put(keys)),
               lambda: (draw(mixed, rng.integers(20, 60)), prose() + put(keys)), lambda: ("ghp_" + draw(mixed, 36), prose())]
-    harmless = [lambda: (draw(hexed, rng.choice([32, 40, 64])), prose() + put(sums)), lambda: (draw("0123456789", rng.integers(16, 20)), prose()),
+    harmless = [lambda: (named(), prose() + put(keys)), lambda: (call(), prose() + put(keys)),
+                lambda: (draw(hexed, rng.choice([32, 40, 64])), prose() + put(sums)), lambda: (draw("0123456789", rng.integers(16, 20)), prose()),
                 lambda: (draw(hexed, 40), prose()), lambda: ("_".join([word(), word(), word(), str(rng.integers(100))]), prose()),
                 lambda: ("-".join(draw(hexed, n) for n in (8, 4, 4, 4, 12)), prose()),
                 lambda: ("your_" + word() + "_key_goes_here_1", prose() + put(keys)), lambda: (f"{word()}/{word()}/{word()}{rng.integers(999)}", prose())]
@@ -71,8 +86,7 @@ def starter_findings(count: int = 3000, seed: int = 11) -> list[Finding]:
         value, before = makers[rng.integers(len(makers))]()
         after = before[-1] if before[-1] in "\"'" else " "
         path = str(rng.choice(["src/app", "conf", "notes"] if k % 2 else ["src/app", "conf", "tests/unit", "docs/example"]))
-        if len(value) >= 16:
-            out.append(Finding(value, before, after, path, bool(k % 2)))
+        out.append(Finding(value, before, after, path, bool(k % 2)))
     return out
 
 
@@ -144,13 +158,19 @@ def scan(docs: DataFrame, forest: list[Tree], least: float = 0.5, mark: str = "[
     """
     def judge(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, paths in batches:
-            spots = [[m for m in CANDIDATE.finditer(t or "") if re.search(r"\d", m[0])] for t in texts]
-            rows = [describe(m[0], t[max(m.start() - 40, 0):m.start()], t[m.end():m.end() + 1], p or "")
-                    for t, p, found in zip(texts, paths, spots) for m in found]
+            spots = [propose(t or "") for t in texts]
+            rows = [describe(t[a:b], t[max(a - 40, 0):a], t[b:b + 1], p or "")
+                    for t, p, found in zip(texts, paths, spots) for a, b in found]
             sure = iter(chances(forest, np.array(rows, float)).tolist() if rows else ())
             out = []
             for text, found in zip(texts, spots):
-                hits = [(m.start(), m.end() - m.start(), c) for m in found if (c := next(sure)) >= least]
+                hits: list[tuple[int, int, float]] = []
+                for a, b in found:
+                    if (c := next(sure)) >= least:
+                        if hits and a < sum(hits[-1][:2]):  # overlapping secrets are one
+                            first, size, chance = hits.pop()
+                            a, b, c = first, max(first + size, b), max(chance, c)
+                        hits.append((a, b - a, c))
                 clean, at = [], 0
                 for start, size, _ in hits:
                     clean += [text[at:start], mark]
