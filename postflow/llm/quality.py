@@ -1,7 +1,8 @@
 """Quality of documents by ordinal regression on graded ratings.
 
 A cumulative-link model has one weight for each hashed text feature and an
-ordered threshold between neighbouring grades. It gives the expected grade and
+ordered threshold between neighbouring grades. One model tells poor texts from
+others by their shape, a second one grades the others by their words too. They give the expected grade and
 the probability of at least a wanted grade, by which documents are selected.
 """
 
@@ -19,16 +20,22 @@ from pyspark.sql import functions as F
 
 from postflow.llm.tables import labelled_sample, table
 
-BUCKETS = 1024
+SHAPES, WORDS = 1024, 1 << 17  # buckets of token shapes and of words
+SIZE = SHAPES + 32 + WORDS
+MARKS = re.compile(r"[\W_]+")
 RUNS = [(re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d+"), "9"), (re.compile(r"([^\w])\1+"), r"\1")]
 
 
 def token_bucket(token: str) -> int:
-    """Bucket of a token's shape: runs of letters, digits and marks, and whether it shouts."""
+    """Buckets of a token's word and of its shape, as one number: word times ``SHAPES`` plus shape.
+
+    The shape is made of runs of letters, digits and marks, and whether it shouts.
+    """
     shape = token
     for run, mark in RUNS:
         shape = run.sub(mark, shape)
-    return crc32(f"{shape}{len(token) > 2 and token.isupper()}".encode()) % BUCKETS
+    word = crc32(MARKS.sub("", token).lower().encode()) % WORDS
+    return word * SHAPES + crc32(f"{shape}{len(token) > 2 and token.isupper()}".encode()) % SHAPES
 
 
 class Buckets(dict):
@@ -41,61 +48,90 @@ class Buckets(dict):
         return found
 
 
-def text_features(text: str | None, buckets: Buckets) -> np.ndarray:
-    """Shares of the hashed token shapes, with marks for length and repetition."""
+def text_features(text: str | None, buckets: Buckets) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers and values of the features that a text has.
+
+    They are the shares of the token shapes, marks for length and repetition, and
+    the words, each of which counts once.
+    """
     tokens = (text or "").split()
-    ids = np.fromiter(map(buckets.__getitem__, tokens), np.int64, len(tokens))
-    out = np.bincount(ids, minlength=BUCKETS + 32).astype(np.float32) / max(len(tokens), 1)
-    out[BUCKETS + min(len(tokens).bit_length(), 15)] = 0.5
-    out[BUCKETS + 16 + int(10 * len(set(tokens)) / max(len(tokens), 1))] = 0.5
-    return out
+    both = np.fromiter(map(buckets.__getitem__, tokens), np.int64, len(tokens))
+    shapes = np.bincount(both % SHAPES, minlength=SHAPES)
+    used, words = np.flatnonzero(shapes), np.unique(both // SHAPES)
+    marks = [SHAPES + min(len(tokens).bit_length(), 15), SHAPES + 16 + int(10 * len(set(tokens)) / max(len(tokens), 1))]
+    values = np.r_[shapes[used] / max(len(tokens), 1), 0.5, 0.5, np.ones(len(words))]
+    return np.r_[used, marks, SHAPES + 32 + words], values.astype(np.float32)
 
 
 class OrdinalModel(NamedTuple):
     weights: np.ndarray
     thresholds: np.ndarray
 
-    def at_most(self, features: np.ndarray) -> np.ndarray:
-        """Probability of each grade or a lower one, without the highest."""
-        return 1 / (1 + np.exp(np.clip((features @ self.weights)[:, None] - self.thresholds, -30, 30)))
+    def at_most(self, scores: np.ndarray) -> np.ndarray:
+        """Probability of each grade or a lower one, without the highest, by the weighted sum of the features."""
+        return 1 / (1 + np.exp(np.clip(scores[:, None] - self.thresholds, -30, 30)))
 
 
-def fit(x: np.ndarray, grades: np.ndarray, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
+def fit(x: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> OrdinalModel:
     """Maximum likelihood by Adam; ``grades`` count from 0 and the highest occurs."""
     top = int(grades.max(initial=0))
-    params = np.r_[np.zeros(x.shape[1]), np.linspace(-1, 1, top)]
+    row = np.repeat(np.arange(len(x)), [len(ids) for ids, _ in x])
+    ids, values = (np.concatenate([f[k] for f in x]) if x else np.zeros(0, int) for k in (0, 1))
+    known, ids = np.unique(ids, return_inverse=True)
+    size = len(known)
+    params = np.r_[np.zeros(size), np.linspace(-1, 1, top)]
     mean, square = np.zeros_like(params), np.zeros_like(params)
     rows = np.arange(len(x))
     for step in range(1, steps + 1):
-        model = OrdinalModel(params[:x.shape[1]], params[x.shape[1]:])
-        bounds = np.c_[np.zeros(len(x)), model.at_most(x), np.ones(len(x))]
+        scores = np.bincount(row, values * params[ids], len(x))
+        bounds = np.c_[np.zeros(len(x)), OrdinalModel(params[:size], params[size:]).at_most(scores), np.ones(len(x))]
         low, high = bounds[rows, grades], bounds[rows, grades + 1]
         share = np.maximum(high - low, 1e-9)
         slope = np.zeros((len(x), top + 2))
         slope[rows, grades + 1] += high * (1 - high) / share
         slope[rows, grades] -= low * (1 - low) / share
-        gradient = np.r_[(low + high - 1) @ x, slope[:, 1:-1].sum(axis=0)] / max(len(x), 1)
-        gradient[:x.shape[1]] -= decay * params[:x.shape[1]]
+        gradient = np.r_[np.bincount(ids, values * (low + high - 1)[row], size), slope[:, 1:-1].sum(axis=0)] / max(len(x), 1)
+        gradient[:size] -= decay * params[:size]
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient ** 2
         params = params + rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-        params[x.shape[1]:] = np.maximum.accumulate(params[x.shape[1]:])
-    return OrdinalModel(params[:x.shape[1]].astype(np.float32), params[x.shape[1]:])
+        params[size:] = np.maximum.accumulate(params[size:])
+    weights = np.zeros(SIZE, np.float32)
+    weights[known] = params[:size]
+    return OrdinalModel(weights, params[size:])
+
+
+class Grader(NamedTuple):
+    """A model of grade 1 or better, and one of the grades above 1 among those."""
+
+    good: OrdinalModel
+    better: OrdinalModel
+
+    def above(self, features: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Probability of each grade from 1 on or a better one."""
+        good, better = (1 - m.at_most(np.array([values @ m.weights[ids] for ids, values in features], np.float64)) for m in self)
+        return np.c_[good, good * better] if good.shape[1] else good
+
+
+def fit_grader(x: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> Grader:
+    shapes = [(ids[ids < SHAPES + 32], values[ids < SHAPES + 32]) for ids, values in x]
+    good = np.flatnonzero(grades)
+    return Grader(fit(shapes, np.minimum(grades, 1)), fit([x[k] for k in good], grades[good] - 1, decay=1e-3))
 
 
-def train(docs: DataFrame, ratings: DataFrame, per_grade: int = 3000) -> OrdinalModel:
-    """Model from at most ``per_grade`` documents of each grade 0, 1 and 2 of ``doc_id, grade``."""
-    def featurize(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def train(docs: DataFrame, ratings: DataFrame, per_grade: int = 3000) -> Grader:
+    """Models from at most ``per_grade`` documents of each grade 0, 1 and 2 of ``doc_id, grade``."""
+    def featurize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         buckets = Buckets()
         for texts in batches:
-            yield pd.Series([text_features(t, buckets) for t in texts])
+            yield pd.DataFrame([text_features(t, buckets) for t in texts], columns=["ids", "values"])
 
     sample = labelled_sample(docs, ratings, F.col("grade"), per_grade)
-    rows = sample.select("label", F.pandas_udf(featurize, "array<float>")("text").alias("x")).toPandas()
-    x = np.array(rows.x.tolist(), np.float32).reshape(len(rows), BUCKETS + 32)
-    return fit(x, rows.label.to_numpy(np.int64))
+    rows = sample.select("label", F.pandas_udf(featurize, "ids array<int>, values array<float>")("text").alias("x"))
+    rows = rows.select("label", "x.*").toPandas()
+    return fit_grader(list(zip(rows["ids"], rows["values"])), rows.label.to_numpy(np.int64))
 
 
-def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int = 1, least: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: Grader, wanted: int = 1, least: float = 0.5) -> DataFrame:
     """``doc_id, expected_grade, tail_probability, keep`` of every document.
 
     ``tail_probability`` is that of grade ``wanted`` or better; ``keep`` asks for
@@ -104,8 +140,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int = 1, least
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         buckets = Buckets()
         for texts in batches:
-            scores = np.array([[text_features(t, buckets) @ model.weights] for t in texts], np.float64).reshape(-1, 1)
-            above = 1 - OrdinalModel(np.ones(1), model.thresholds).at_most(scores)
+            above = model.above([text_features(t, buckets) for t in texts])
             tail = above[:, wanted - 1] if above.shape[1] >= wanted else np.ones(len(texts))
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "tail_probability": tail, "keep": tail >= least})
 
