@@ -99,12 +99,11 @@ class WordMachine:
     """A linear machine on similarities to landmark words.
 
     Every toxic word is a landmark, and so is every clean word that is easily
-    taken for one. The kernel also has an exact part: a word met in training
-    keeps its side.
+    taken for one. Clean words met in training are exceptions and stay clean.
     """
 
     def __init__(self, toxic: list[str], clean: list[str], steps: int = 12):
-        self.known = {**dict.fromkeys(clean, -1.0), **dict.fromkeys(toxic, 2.0)}
+        self.harmless = frozenset(clean)
         self.landmarks = Landmarks(toxic + [w for w, alike in zip(clean, Landmarks(toxic).closest(clean)) if alike > 0.6])
         gapped = [w[:k] + c + w[k:] for w in toxic for k in range(1, len(w)) for c in "x1"]
         side = np.repeat([1.0, -1.0], [len(toxic) + len(gapped), len(clean)])
@@ -118,14 +117,15 @@ class WordMachine:
         self.weights, self.offset = w[:-1], w[-1]
 
     def margins(self, words: list[str]) -> np.ndarray:
-        """Signed distance from the border, from -1 to 2.
+        """Signed distance from the border, from -1 to 1.
 
-        Words met in training have the ends of that scale to themselves.
+        Clean words met in training get -1.
         """
         out = np.full(len(words), self.offset)
         for row, mark, alike in self.landmarks.likeness(words):
             out += np.bincount(row, alike ** SHARPNESS * self.weights[mark], len(words))
-        return np.array([self.known.get(w, m) for w, m in zip(words, np.clip(out, -1, 1.5).tolist())], np.float32)
+        out[[w in self.harmless for w in words]] = -1
+        return np.clip(out, -1, 1).astype(np.float32)
 
 
 def letter_bits(codes: np.ndarray) -> np.ndarray:
@@ -188,10 +188,12 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000, examples: i
     not make its words look toxic. Words that stand in toxic documents more
     often than chance allows are its toxic examples, all of them. Its clean ones
     are common words, others by chance and all that are like a toxic one. None
-    if there are no examples.
+    if there are no examples. One document in eight gives no words and serves to
+    set the border, which stays where forms of toxic words reach it.
     """
     sample = labelled_sample(docs, labels, F.col("toxic"), per_class).where("label < 2")
-    split = sample.select("label", F.split(F.lower(F.coalesce("text", F.lit(""))), WORDS_SPLIT).alias("w"))
+    kept = F.crc32(F.coalesce("text", F.lit(""))) % 8 == 0
+    split = sample.where(~kept).select("label", F.split(F.lower(F.coalesce("text", F.lit(""))), WORDS_SPLIT).alias("w"))
     pairs = split.select("label", "w", F.posexplode_outer("w").alias("at", "word"))
     pairs = pairs.select("label", "word", F.when(F.col("at") > 0, F.col("w")[F.col("at") - 1]).alias("before"))
     counts = pairs.where("length(word) between 3 and 24").groupBy("word", "before").agg(F.min("label").alias("toxic"))
@@ -215,9 +217,11 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = 8000, examples: i
         return None
     machine = WordMachine(toxic, clean)
     worst = F.pandas_udf(margins_of(machine), "float")
-    seen = sample.select("label", worst(F.col("text")).alias("m")).toPandas()
+    seen = sample.where(kept).select("label", worst(F.col("text")).alias("m")).toPandas()
     hit, miss = seen.m[seen.label == 1], seen.m[seen.label == 0]
-    cuts = np.linspace(-1, 2, 121)
+    if hit.empty or miss.empty:
+        return machine, 0.0
+    cuts = np.linspace(-0.5, 0.5, 41)
     errors = [((hit < c).mean() + 3 * (miss >= c).mean()) for c in cuts]
     best = cuts[np.flatnonzero(np.isclose(errors, min(errors)))]
     return machine, float(best.mean())
