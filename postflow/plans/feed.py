@@ -73,7 +73,7 @@ def relay_feed(classified: DataFrame, keep_post, out_dir: str) -> DataFrame:
     return table
 
 
-def _trending_subscription(terms: DataFrame, languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
+def trending_subscription(terms: DataFrame, languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
     """Keep posts in a listed language that hold a tracked term or lie in the box."""
     def keep(posts: DataFrame) -> DataFrame:
         flagged = flag_terms(posts.where(in_languages(F.col("lang"), languages)), terms,
@@ -83,7 +83,7 @@ def _trending_subscription(terms: DataFrame, languages=DEFAULT_LANGUAGES, box=DE
     return keep
 
 
-def _hashtag_subscription(languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
+def hashtag_subscription(languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
     """Keep posts in a listed language whose text holds '#' or that lie in the box."""
     def keep(posts: DataFrame) -> DataFrame:
         located = F.coalesce(in_box(F.col("lon"), F.col("lat"), box), F.lit(False))
@@ -95,14 +95,14 @@ def _hashtag_subscription(languages=DEFAULT_LANGUAGES, box=DEFAULT_BOX):
 def trending_feed_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest for the trending stream: validate, subscribe to 20 terms, emit lines."""
     out_dir = out_dir or new_work_dir(spark, "trending_relay")
-    keep = _trending_subscription(tag_list(spark, tables_dir, "track"))
+    keep = trending_subscription(tag_list(spark, tables_dir, "track"))
     return relay_feed(_classified(spark, tables_dir), keep, out_dir)
 
 
 def hashtag_feed_relay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest for the topic-sentiment stream: English posts with '#' or in the box."""
     out_dir = out_dir or new_work_dir(spark, "hashtag_relay")
-    return relay_feed(_classified(spark, tables_dir), _hashtag_subscription(), out_dir)
+    return relay_feed(_classified(spark, tables_dir), hashtag_subscription(), out_dir)
 
 
 def feed_trending_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
