@@ -21,10 +21,14 @@ from postflow.operators.lookup import broadcast_if_small
 POST_COLUMNS = ("post_id", "ts", "user_id", "text", "lang", "lon", "lat", "ingested_at")
 
 
+def complete_posts(feed_posts: DataFrame) -> DataFrame:
+    """Feed posts that can enter the archive: those with an id, a time and an author."""
+    return feed_posts.where(F.col("post_id").isNotNull() & F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+
+
 def upsert_posts(archive: DataFrame, feed_posts: DataFrame) -> DataFrame:
     """The archive with new posts inserted and newer versions replacing old."""
-    complete = feed_posts.where(F.col("post_id").isNotNull() & F.col("ts").isNotNull()
-                                & F.col("user_id").isNotNull())
+    complete = complete_posts(feed_posts)
     from_feed = complete.select("post_id", "ts", "user_id", "text", "lang", "lon", "lat",
                                 F.col("received_at").alias("ingested_at"), F.lit(1).alias("_src"),
                                 F.col("msg_offset").alias("_offset"))

@@ -262,3 +262,30 @@ def classify_lines(df: DataFrame, line_col: str, keywords: DataFrame, lexicon: D
 def topic_sentiment_counts(classified: DataFrame, by: tuple = ()) -> DataFrame:
     """Lines per (by…, topic, sentiment): ``n BIGINT``."""
     return classified.groupBy(*by, "topic", "sentiment").agg(F.count(F.lit(1)).alias("n"))
+
+
+def word_moods(lines: DataFrame, line_col: str, classifier: LineClassifier) -> DataFrame:
+    """Lines per topic and word, and how many are positive or negative: ``topic, word, lines, pos, neg``.
+
+    Each line counts once for each of its words, in lower case, and once for the
+    null word, whose rows are therefore the totals of the topics.
+    """
+    words = F.array_distinct(F.transform(scoring_tokens(F.col(line_col)), lambda t: F.lower(t)))
+    labelled = classifier.classify(lines.withColumn("words", words), line_col, carry=("topic", "words"))
+    each = labelled.select("topic", "sentiment", F.explode(F.array_append("words", F.lit(None))).alias("word"))
+    return each.groupBy("topic", "word").agg(F.count(F.lit(1)).alias("lines"), F.count_if(F.col("sentiment") == LABEL_POS).alias("pos"),
+                                             F.count_if(F.col("sentiment") == LABEL_NEG).alias("neg"))
+
+
+def word_lifts(moods: DataFrame, min_lines: int) -> DataFrame:
+    """How much more often lines with a word are positive or negative than their topic's lines are.
+
+    A lift is null where the topic has no such line at all.
+    """
+    totals = moods.where("word IS NULL").select("topic", *[F.col(c).alias(f"_{c}") for c in ("lines", "pos", "neg")])
+
+    def lift(label: str) -> Column:
+        return F.try_divide(F.col(label) / F.col("lines"), F.col(f"_{label}") / F.col("_lines")).alias(f"{label}_lift")
+
+    common = moods.where(F.col("word").isNotNull() & (F.col("lines") >= min_lines)).join(totals, "topic")
+    return common.select("topic", "word", "lines", "pos", "neg", lift("pos"), lift("neg"))

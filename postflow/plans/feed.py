@@ -118,7 +118,7 @@ def feed_topic_sentiment_counts(spark: SparkSession, tables_dir: str) -> DataFra
     lines = hashtag_feed_relay(spark, tables_dir)
     classified = classify_lines(lines, "line", read_table(spark, tables_dir, "topic_keywords"),
                                 read_table(spark, tables_dir, "lexicon"),
-                                read_table(spark, tables_dir, "modifier_words"))
+                                read_table(spark, tables_dir, "modifier_words"), carry=("topic",))
     return count_classified(classified)
 
 

@@ -13,7 +13,12 @@ from postflow.params import TOP_K
 from postflow.plans.feed import hashtag_subscription, trending_subscription
 from postflow.session import new_work_dir
 from postflow.sources.tables import read_table, stream_table, tag_list
-from postflow.streaming.live_charts import Chart, LiveCharts, run_until_read
+from postflow.streaming.bursts import ALERTS, start_bursts
+from postflow.streaming.corrections import CorrectedTotals
+from postflow.streaming.live_charts import Chart, LiveCharts
+from postflow.streaming.running import run_until_read
+from postflow.streaming.sliding import TrendingNow
+from postflow.streaming.trending import LanguageCharts
 
 
 def feed_charts(spark: SparkSession, tables_dir: str) -> list[Chart]:
@@ -40,3 +45,32 @@ def live_feed_charts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     run_until_read(charts.start(stream_table(spark, tables_dir, "feed_messages")))
     trending, sentiment = (charts.snapshot(c.name).select(F.lit(c.name).alias("chart"), "key", "n") for c in charts.charts)
     return trending.unionByName(sentiment)
+
+
+def corrected_tag_totals_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched-tag totals of the archive and the feed, each post by its newest version: ``tag, n, posts``."""
+    totals = CorrectedTotals(tag_list(spark, tables_dir, "watch"), tag_list(spark, tables_dir, "stop"), new_work_dir(spark, "corrected_totals"))
+    run_until_read(totals.start(stream_table(spark, tables_dir, "social_posts"), stream_table(spark, tables_dir, "feed_messages")))
+    return totals.totals()
+
+
+def hashtag_burst_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every alert that the relay lines set off: ``window_start, tag, alerted_at, n, baseline``."""
+    out_dir = new_work_dir(spark, "bursts")
+    run_until_read(start_bursts(stream_table(spark, tables_dir, "relay_lines"), tag_list(spark, tables_dir, "watch"),
+                                tag_list(spark, tables_dir, "stop"), out_dir))
+    return spark.read.schema(ALERTS).parquet(f"{out_dir}/alerts")
+
+
+def top_tags_by_language_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most used watched hashtags of every post language: ``lang, rank, tag, n``."""
+    charts = LanguageCharts(tag_list(spark, tables_dir, "watch"), tag_list(spark, tables_dir, "stop"), new_work_dir(spark, "language_charts"))
+    run_until_read(charts.start(stream_table(spark, tables_dir, "social_posts")))
+    return charts.snapshot()
+
+
+def trending_now_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most used hashtags of every hour, one starting every 10 minutes, with their lines' moods."""
+    now = TrendingNow(read_table(spark, tables_dir, "lexicon"), read_table(spark, tables_dir, "modifier_words"), new_work_dir(spark, "trending_now"))
+    run_until_read(now.start(stream_table(spark, tables_dir, "relay_lines")))
+    return now.top()

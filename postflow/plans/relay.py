@@ -10,7 +10,7 @@ from postflow.operators import classifier as C
 from postflow.operators import reports as R
 from postflow.operators import topics as T
 from postflow.operators.lines import frame_lines
-from postflow.operators.sentiment import classify_lines, label_lines, score_sentiment
+from postflow.operators.sentiment import LineClassifier, classify_lines, label_lines, score_sentiment, word_lifts, word_moods
 from postflow.operators.sentiment import topic_sentiment_counts as count_classified
 from postflow.operators.timeline import batch_headers, running_totals, windowed_counts
 from postflow.session import new_work_dir
@@ -110,7 +110,7 @@ def batch_header_lines(spark: SparkSession, tables_dir: str, interval: str = "2
 def approx_compound_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of compound per topic."""
     q = F.percentile_approx("compound", [0.5, 0.9], accuracy)
-    per_topic = _classified(spark, tables_dir).groupBy("topic").agg(
+    per_topic = _classified(spark, tables_dir, carry=("topic",)).groupBy("topic").agg(
         F.count(F.lit(1)).alias("lines"), q.alias("_q"))
     return per_topic.select("topic", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
@@ -198,4 +198,14 @@ def topic_sentiment_by_hour(spark: SparkSession, tables_dir: str, interval: str
     The batch companion of the running sentiment history: each interval's
     own counts, so a change of mood shows in the hour it happens.
     """
-    return windowed_counts(_classified(spark, tables_dir), "arrived_at", ("topic", "sentiment"), interval)
+    return windowed_counts(_classified(spark, tables_dir, carry=("topic", "arrived_at")), "arrived_at", ("topic", "sentiment"), interval)
+
+
+def topic_sentiment_drivers(spark: SparkSession, tables_dir: str, min_lines: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Words that go with a topic's positive or negative lines, with their lifts.
+
+    The counts are written under ``out_dir`` first, because words and topic totals both come from them.
+    """
+    out_dir = out_dir or new_work_dir(spark, "word_moods")
+    word_moods(_relay(spark, tables_dir), "line", LineClassifier(*_dicts(spark, tables_dir))).write.mode("overwrite").parquet(out_dir)
+    return word_lifts(spark.read.parquet(out_dir), min_lines)

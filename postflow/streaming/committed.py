@@ -55,8 +55,9 @@ class CommittedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: str, combine: Callable[[DataFrame], DataFrame] | None = None,
-                 grace: float = GRACE_SECONDS):
-        self.spark, self.root, self.schema, self.combine, self.grace = spark, root.rstrip("/"), schema, combine, grace
+                 grace: float = GRACE_SECONDS, fan_in: int = FAN_IN):
+        self.spark, self.root, self.schema, self.combine = spark, root.rstrip("/"), schema, combine
+        self.grace, self.fan_in = grace, fan_in
         self.replaced: list[tuple[float, str]] = []
 
     def listed(self) -> list[Segment]:
@@ -110,13 +111,26 @@ class CommittedTable:
         self.clear()
 
     def _full_group(self, segments: list[Segment]) -> list[Segment]:
-        for k in range(len(segments) - FAN_IN + 1):
-            group = segments[k:k + FAN_IN]
-            widths = {len(str(s.last - s.first + 1)) for s in group}
-            if len(widths) == 1:
-                return group
+        levels = [self._level(s) for s in segments]
+        for k in range(len(segments) - self.fan_in + 1):
+            if len(set(levels[k:k + self.fan_in])) == 1:
+                return segments[k:k + self.fan_in]
         return []
 
+    def _level(self, segment: Segment) -> int:
+        """How often the folder's rows have been merged, by the number of its batches."""
+        level, batches = 0, segment.last - segment.first + 1
+        while batches >= self.fan_in:
+            level, batches = level + 1, batches // self.fan_in
+        return level
+
+    def replace(self, rows: DataFrame, run: int, batch: int) -> None:
+        """Commit a snapshot that takes the place of all earlier ones."""
+        self.commit(rows, run, batch)
+        waiting = {name for _, name in self.replaced}
+        self.retire([s for s in self.listed() if (s.run, s.last) < (run, batch) and s.name not in waiting])
+        self.clear()
+
     def retire(self, segments: list[Segment]) -> None:
         """Let go of replaced folders: they are removed once the grace period is over."""
         self.replaced += [(time.monotonic(), s.name) for s in segments if f"{self.root}/{s.name}" in MADE]
@@ -163,8 +177,8 @@ def current_run(spark: SparkSession, root: str, checkpoint: str) -> int:
     return latest
 
 
-def total_counts(*keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Combines counts of several batches by adding ``n`` per key."""
+def total_counts(*keys: str, values: tuple = ("n",)) -> Callable[[DataFrame], DataFrame]:
+    """Combines counts of several batches by adding ``values`` per key."""
     def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(F.sum("n").alias("n"))
+        return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
     return combine

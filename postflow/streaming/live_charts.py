@@ -113,11 +113,3 @@ def print_lines(rows: DataFrame) -> None:
     """Print a one-column table, one partition at a time."""
     for (line,) in rows.toLocalIterator():
         print(line)
-
-
-def run_until_read(query: StreamingQuery) -> None:
-    """Let a continuous query work on its own trigger until it has read all input, then stop it."""
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()

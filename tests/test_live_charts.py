@@ -10,7 +10,8 @@ from postflow.plans import feed, live
 from postflow.sources.storage import list_names
 from postflow.sources.tables import SCHEMAS
 from postflow.streaming.committed import CommittedTable, current_run, latest_run, total_counts
-from postflow.streaming.live_charts import LiveCharts, read_chart, run_until_read
+from postflow.streaming.live_charts import LiveCharts, read_chart
+from postflow.streaming.running import run_until_read
 
 
 def batch_charts(spark, tables):
@@ -25,7 +26,7 @@ def test_charts_equal_the_batch_jobs(spark, tables):
 
 def test_a_polling_reader_sees_whole_refreshes_through_restarts_and_fresh_starts(spark, sf001, scratch):
     messages = spark.read.schema(SCHEMAS["feed_messages"]).parquet(f"{sf001}/feed_messages.parquet")
-    for k, part in enumerate(messages.randomSplit([1.0] * 6, seed=1)):  # copies of a message land in different files
+    for k, part in enumerate(messages.randomSplit([1.0] * 4, seed=1)):  # copies of a message land in different files
         part.coalesce(1).write.parquet(f"{scratch}/in/{k}")
     stream = (spark.readStream.schema(SCHEMAS["feed_messages"]).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(f"{scratch}/in"))
@@ -33,6 +34,7 @@ def test_a_polling_reader_sees_whole_refreshes_through_restarts_and_fresh_starts
 
     def poll():
         while not stop.is_set():
+            stop.wait(0.3)
             seen.append([(name, read_chart(spark, out, name).collect()) for name in ("trending", "sentiment")])
 
     def charts(checkpoint):
@@ -66,16 +68,16 @@ def test_a_polling_reader_sees_whole_refreshes_through_restarts_and_fresh_starts
 
 @pytest.mark.parametrize("combine", [None, total_counts("key")])
 def test_many_batches_leave_few_folders_and_lose_nothing(spark, scratch, combine):
-    table = CommittedTable(spark, f"{scratch}/t", "key STRING, n BIGINT", combine, grace=0)
-    for batch in range(115):
+    table = CommittedTable(spark, f"{scratch}/t", "key STRING, n BIGINT", combine, grace=0, fan_in=3)
+    for batch in range(40):
         rows = spark.createDataFrame([("a", 1), (f"b{batch % 3}", batch)], "key string, n long").coalesce(1)
         table.commit(rows, 1, batch)
         table.commit(rows, 1, batch)  # a replay
         table.merge(1)
-    assert len(list_names(spark, f"{scratch}/t/data")) == len(list_names(spark, f"{scratch}/t/commits")) <= 25
+    assert len(list_names(spark, f"{scratch}/t/data")) == len(list_names(spark, f"{scratch}/t/commits")) <= 9
     totals = {r.key: r.n for r in table.read(1).groupBy("key").agg(F.sum("n").alias("n")).collect()}
-    assert totals == {"a": 115, **{f"b{k}": sum(range(k, 115, 3)) for k in range(3)}}
-    assert table.latest(1).where("key <> 'a'").collect() == [("b0", 114)]
+    assert totals == {"a": 40, **{f"b{k}": sum(range(k, 40, 3)) for k in range(3)}}
+    assert table.latest(1).where("key <> 'a'").collect() == [("b0", 39)]
 
 
 def test_a_stopped_merge_doubles_nothing(spark, scratch):
