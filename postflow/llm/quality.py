@@ -1,9 +1,9 @@
 """Quality of documents by ordinal regression on graded ratings.
 
 A cumulative-link model has one weight for each hashed text feature and an
-ordered threshold between neighbouring grades. One model tells poor texts from
-others by their shape, a second one grades the others by their words too. They give the expected grade and
-the probability of at least a wanted grade, by which documents are selected.
+ordered threshold between neighbouring grades, so all grades share the weights of
+shapes and words. It gives the expected grade and the probability of at least a
+wanted grade, by which documents are selected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from postflow.llm.tables import labelled_sample, table
 
 SHAPES, WORDS = 1024, 1 << 17  # buckets of token shapes and of words
 SIZE = SHAPES + 32 + WORDS
+SHAPE, WORD = 5.0, 0.3         # scales of their values: shapes are learnt sooner than single words
 MARKS = re.compile(r"[\W_]+")
 RUNS = [(re.compile(r"[^\W\d_]+"), "a"), (re.compile(r"\d+"), "9"), (re.compile(r"([^\w])\1+"), r"\1")]
 
@@ -59,7 +60,7 @@ def text_features(text: str | None, buckets: Buckets) -> tuple[np.ndarray, np.nd
     shapes = np.bincount(both % SHAPES, minlength=SHAPES)
     used, words = np.flatnonzero(shapes), np.unique(both // SHAPES)
     marks = [SHAPES + min(len(tokens).bit_length(), 15), SHAPES + 16 + int(10 * len(set(tokens)) / max(len(tokens), 1))]
-    values = np.r_[shapes[used] / max(len(tokens), 1), 0.5, 0.5, np.ones(len(words))]
+    values = np.r_[SHAPE * shapes[used] / max(len(tokens), 1), SHAPE / 2, SHAPE / 2, np.full(len(words), WORD)]
     return np.r_[used, marks, SHAPES + 32 + words], values.astype(np.float32)
 
 
@@ -100,26 +101,8 @@ def fit(x: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray, steps: int =
     return OrdinalModel(weights, params[size:])
 
 
-class Grader(NamedTuple):
-    """A model of grade 1 or better, and one of the grades above 1 among those."""
-
-    good: OrdinalModel
-    better: OrdinalModel
-
-    def above(self, features: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Probability of each grade from 1 on or a better one."""
-        good, better = (1 - m.at_most(np.array([values @ m.weights[ids] for ids, values in features], np.float64)) for m in self)
-        return np.c_[good, good * better] if good.shape[1] else good
-
-
-def fit_grader(x: list[tuple[np.ndarray, np.ndarray]], grades: np.ndarray) -> Grader:
-    shapes = [(ids[ids < SHAPES + 32], values[ids < SHAPES + 32]) for ids, values in x]
-    good = np.flatnonzero(grades)
-    return Grader(fit(shapes, np.minimum(grades, 1)), fit([x[k] for k in good], grades[good] - 1, decay=1e-3))
-
-
-def train(docs: DataFrame, ratings: DataFrame, per_grade: int = 3000) -> Grader:
-    """Models from at most ``per_grade`` documents of each grade 0, 1 and 2 of ``doc_id, grade``."""
+def train(docs: DataFrame, ratings: DataFrame, per_grade: int = 3000) -> OrdinalModel:
+    """The model of at most ``per_grade`` documents of each grade 0, 1 and 2 of ``doc_id, grade``."""
     def featurize(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         buckets = Buckets()
         for texts in batches:
@@ -128,19 +111,22 @@ def train(docs: DataFrame, ratings: DataFrame, per_grade: int = 3000) -> Grader:
     sample = labelled_sample(docs, ratings, F.col("grade"), per_grade)
     rows = sample.select("label", F.pandas_udf(featurize, "ids array<int>, values array<float>")("text").alias("x"))
     rows = rows.select("label", "x.*").toPandas()
-    return fit_grader(list(zip(rows["ids"], rows["values"])), rows.label.to_numpy(np.int64))
+    features = [(np.asarray(ids, np.int64), np.asarray(values, np.float32)) for ids, values in zip(rows["ids"], rows["values"])]
+    return fit(features, rows.label.to_numpy(np.int64))
 
 
-def grade_documents(docs: DataFrame, model: Grader, wanted: int = 1, least: float = 0.5) -> DataFrame:
+def grade_documents(docs: DataFrame, model: OrdinalModel, wanted: int = 1, least: float = 0.5) -> DataFrame:
     """``doc_id, expected_grade, tail_probability, keep`` of every document.
 
     ``tail_probability`` is that of grade ``wanted`` or better; ``keep`` asks for
-    ``least`` of it. Null texts count as empty. A model of a single grade keeps all.
+    ``least`` of it. Null texts count as empty, and repeated rows get equal results. A
+    model of a single grade keeps all.
     """
     def grade(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         buckets = Buckets()
         for texts in batches:
-            above = model.above([text_features(t, buckets) for t in texts])
+            scores = [values @ model.weights[ids] for ids, values in (text_features(t, buckets) for t in texts)]
+            above = 1 - model.at_most(np.array(scores, np.float64))
             tail = above[:, wanted - 1] if above.shape[1] >= wanted else np.ones(len(texts))
             yield pd.DataFrame({"expected_grade": above.sum(axis=1), "tail_probability": tail, "keep": tail >= least})
 
