@@ -163,8 +163,22 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def summarize(words: DataFrame) -> Counts:
-    """What every task needs to know of the counts; its size is bounded."""
-    most = words.orderBy(F.desc("n"), "hash").limit(FREQUENT).toPandas()
+    """What every task needs to know of the counts; its size is bounded.
+
+    A histogram of counts, four steps to a doubling, tells from which count on words
+    are few enough to be sent. Of the step that would be too much, a share goes by hash.
+    """
+    step = F.floor(4 * F.log2("n"))
+    steps = words.groupBy(step.alias("step")).count().orderBy(F.desc("step")).toPandas()
+    sent = steps["count"].cumsum()
+    cut = int(np.searchsorted(sent, FREQUENT))
+    if cut == len(steps):
+        most = words
+    else:
+        last, size = int(steps.step[cut]), int(steps["count"][cut])
+        share = (FREQUENT - (int(sent[cut]) - size)) / size
+        most = words.where((step > last) | ((step == last) & (F.pmod("hash", F.lit(1 << 20)) < int(share * (1 << 20)))))
+    most = most.toPandas().sort_values(["n", "hash"], ascending=[False, True], ignore_index=True)
     own = most[:OWN_CLASSES]
     sums = words.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("ending")
     sizes = np.ones(ENDINGS)
@@ -207,12 +221,13 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     Scores are log10 probabilities of whole texts with their end: by smoothed word
     counts, and by the model. A null text is empty and consists of its end.
-    ``training`` has the texts to learn from; without any, both scores are 0.
+    ``training`` has the texts to learn from; without any, both scores are 0. Each
+    of repeated rows gets its own, equal result.
     """
     shared_root(docs.sparkSession)
     words = count_words(training).checkpoint()
     if words.isEmpty():
-        return docs.select("doc_id", F.size(F.split(F.trim(F.coalesce("text", F.lit(""))), r"\s+")).cast("long").alias("n_tokens"),
+        return docs.select("doc_id", (F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]+"), "")) + 1).cast("long").alias("n_tokens"),
                            *[F.lit(0).cast("long").alias(c) for c in ("n_known", "train_tokens")], F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"))
     counts = summarize(words)
     model = train(training, counts)

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm.tables import stored, table
-from postflow.session import shared_root
 
 RARITY_BUCKETS = 1 << 16
 BITS = 2048
@@ -146,10 +145,9 @@ def describe(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 rows.append((doc_id, len(grams), set_id(grams), rare.view(np.int64), bitmap(grams).tobytes()))
             yield pd.DataFrame(rows, columns=["doc_id", "n", "id", "rare", "bits"])
 
-    shared_root(docs.sparkSession)
     # Ids travel as text, since pandas turns whole numbers beside nulls into floating-point ones.
     found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, n int, id long, rare array<long>, bits binary")
-    return found.select(F.col("doc_id").cast("long"), "n", F.when(F.col("n") > 0, F.col("id")).alias("id"), "rare", "bits").checkpoint()
+    return stored(found.select(F.col("doc_id").cast("long"), "n", F.when(F.col("n") > 0, F.col("id")).alias("id"), "rare", "bits"))
 
 
 def tiles(sets: DataFrame) -> DataFrame:
@@ -170,16 +168,16 @@ def connected(links: DataFrame) -> DataFrame:
     """``id, component`` for every document of ``a, b``; the component is its smallest id.
 
     Each round hangs the neighbours of a document on the smallest of them, first the
-    larger and then the smaller ones, until all hang on one. Rounds are checkpointed.
+    larger and then the smaller ones, until all hang on one. Each round is stored.
     """
-    links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct().checkpoint()
+    links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
     while True:
         both = links.union(links.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("m"))
         hung = larger.join(least, "a")
-        new = hung.select("a", F.col("m").alias("b")).union(hung.select(F.col("b").alias("a"), F.col("m").alias("b"))).where("a <> b").distinct().checkpoint()
+        new = stored(hung.select("a", F.col("m").alias("b")).union(hung.select(F.col("b").alias("a"), F.col("m").alias("b"))).where("a <> b").distinct())
         if new.count() == links.count() and new.exceptAll(links).isEmpty():
             return new.select(F.col("a").alias("id"), F.col("b").alias("component"))
         links = new
@@ -212,7 +210,7 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
             out += [(ids[r], ids[rows[g]]) for r, g in zip(rows, group) if rows[g] != r]
         return pd.DataFrame(out, columns=["a", "b"])
 
-    close = tiles(sets).join(shapes, "id").groupBy("tile").applyInPandas(sift, "tile string, leader long, id long").checkpoint()
+    close = stored(tiles(sets).join(shapes, "id").groupBy("tile").applyInPandas(sift, "tile string, leader long, id long"))
     links = close.join(full_sets(docs, close, size), "id").groupBy("tile").applyInPandas(link, "a long, b long")
     placed = sets.select("doc_id", "n", "id").join(connected(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
     first = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
