@@ -205,19 +205,33 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.assign(n=tile["grams"].map(len)).sort_values(["n", "id"], ignore_index=True)
         full, ids, out = [np.asarray(g).view(np.uint64) for g in tile["grams"]], tile["id"].to_numpy(), []
-        for rows in tile.groupby("leader").indices.values():
+        for rows in tile["leaders"].explode().reset_index().groupby("leaders")["index"].agg(list):
             group = groups_of([full[r] for r in rows], percent)
             out += [(ids[r], ids[rows[g]]) for r, g in zip(rows, group) if rows[g] != r]
         return pd.DataFrame(out, columns=["a", "b"])
 
     close = stored(tiles(sets).join(shapes, "id").groupBy("tile").applyInPandas(sift, "tile string, leader long, id long"))
-    links = close.join(full_sets(docs, close, size), "id").groupBy("tile").applyInPandas(link, "a long, b long")
+    links = gathered(close).join(full_sets(docs, close, size), "id").groupBy("tile").applyInPandas(link, "a long, b long")
     placed = sets.select("doc_id", "n", "id").join(connected(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
     first = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "group", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def gathered(close: DataFrame) -> DataFrame:
+    """``tile, id, leaders``: all comparisons of a document in one tile, so that its full set is sent once.
+
+    Documents that hang together by their leaders share a tile. Where they are more
+    than a task compares, they stay in the tiles that they have.
+    """
+    hung = connected(close.select(F.col("id").alias("a"), F.col("leader").alias("b")))
+    placed = close.join(hung, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = placed.groupBy("component").agg(F.count_distinct("id").alias("members"))
+    small = F.concat(F.lit("together/"), F.pmod(F.xxhash64("component"), F.lit(close.count() // BLOCK + 1)))
+    tile = F.when(F.col("members") <= BLOCK, small).otherwise(F.col("tile"))
+    return placed.join(sizes, "component").groupBy(tile.alias("tile"), "id").agg(F.collect_set("leader").alias("leaders"))
+
+
 def full_sets(docs: DataFrame, close: DataFrame, size: int) -> DataFrame:
     """``id, grams`` of the sets in ``close``, made from the texts again.
 
