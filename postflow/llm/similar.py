@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from postflow.llm.tables import stored, table
 
 RARITY_BUCKETS = 1 << 16
-BITS = 2048
+BITS = 2048        # in the bitmap of a set; larger sets have one bit for each n-gram at least
 BLOCK = 3000       # documents of one tile compared in one task; larger tiles are cut into blocks
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
 
@@ -61,9 +61,10 @@ def set_id(grams: np.ndarray) -> int:
 
 
 def bitmap(grams: np.ndarray) -> np.ndarray:
-    """``grams`` hashed to BITS bits."""
-    bits = np.zeros(BITS, np.uint8)
-    bits[grams % np.uint64(BITS)] = 1
+    """``grams`` hashed to bits. Their number is a power of two, so that wide bitmaps fold to narrow ones."""
+    width = max(BITS, 1 << (len(grams) - 1).bit_length()) if len(grams) else BITS
+    bits = np.zeros(width, np.uint8)
+    bits[grams % np.uint64(width)] = 1
     return np.packbits(bits).view(np.uint64)
 
 
@@ -84,25 +85,33 @@ def possible(sizes: np.ndarray, bits: np.ndarray, k: int, end: int, percent: int
     return reaches(np.minimum(sizes[k] - lacks, sizes[near] - spare), sizes[near], sizes[k], percent)
 
 
-def with_partner(sizes: np.ndarray, bits: np.ndarray, percent: int) -> np.ndarray:
+def candidates(sizes: np.ndarray, bits: list[np.ndarray], percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each document, ascending by size, the later ones that may reach the threshold with it.
+
+    Bitmaps are compared at the width of the smaller document's.
+    """
+    ends, widths = bands(sizes, percent), np.array([len(b) for b in bits])
+    for width in np.unique(widths):
+        own = np.flatnonzero(widths == width)
+        first, last = own[0], ends[own].max()
+        folded = np.array([np.bitwise_or.reduce(b.reshape(-1, width)) for b in bits[first:last]])
+        for k in own[ends[own] > own + 1]:
+            yield k, k + 1 + np.flatnonzero(possible(sizes[first:last], folded, k - first, ends[k] - first, percent))
+
+
+def with_partner(sizes: np.ndarray, bits: list[np.ndarray], percent: int) -> np.ndarray:
     """Which documents, ascending by size, may have a similar one."""
     out = np.zeros(len(sizes), bool)
-    for k, end in enumerate(bands(sizes, percent)):
-        if end > k + 1:
-            hit = possible(sizes, bits, k, end, percent)
-            out[k] |= hit.any()
-            out[k + 1:end] |= hit
+    for k, near in candidates(sizes, bits, percent):
+        out[k] |= len(near) > 0
+        out[near] = True
     return out
 
 
 def groups_of(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Group of each of the sets, ascending by size; linked ones have the same."""
-    sizes, bits = np.array([len(s) for s in sets]), np.array([bitmap(s) for s in sets])
-    group = np.arange(len(sets))
-    for k, end in enumerate(bands(sizes, percent)):
-        if end <= k + 1:
-            continue
-        left = k + 1 + np.flatnonzero(possible(sizes, bits, k, end, percent))
+    sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets))
+    for k, left in candidates(sizes, [bitmap(s) for s in sets], percent):
         while len(left := left[group[left] != group[k]]):
             some, left = left[:16], left[16:]
             merged = np.concatenate([sets[j] for j in some])
@@ -196,42 +205,28 @@ def link_similar(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame
 
     def sift(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.sort_values(["n", "id"], ignore_index=True)
-        bits = np.frombuffer(b"".join(tile["bits"]), np.uint64).reshape(len(tile), -1)
+        bits = [np.frombuffer(b, np.uint64) for b in tile["bits"]]
         sizes, keep = tile["n"].to_numpy(np.int64), np.zeros(len(tile), bool)
         for rows in tile.groupby("leader").indices.values():
-            keep[rows] = with_partner(sizes[rows], bits[rows], percent)
+            keep[rows] = with_partner(sizes[rows], [bits[r] for r in rows], percent)
         return tile.loc[keep, ["tile", "leader", "id"]]
 
     def link(tile: pd.DataFrame) -> pd.DataFrame:
         tile = tile.assign(n=tile["grams"].map(len)).sort_values(["n", "id"], ignore_index=True)
         full, ids, out = [np.asarray(g).view(np.uint64) for g in tile["grams"]], tile["id"].to_numpy(), []
-        for rows in tile["leaders"].explode().reset_index().groupby("leaders")["index"].agg(list):
+        for rows in tile.groupby("leader").indices.values():
             group = groups_of([full[r] for r in rows], percent)
             out += [(ids[r], ids[rows[g]]) for r, g in zip(rows, group) if rows[g] != r]
         return pd.DataFrame(out, columns=["a", "b"])
 
     close = stored(tiles(sets).join(shapes, "id").groupBy("tile").applyInPandas(sift, "tile string, leader long, id long"))
-    links = gathered(close).join(full_sets(docs, close, size), "id").groupBy("tile").applyInPandas(link, "a long, b long")
+    links = close.join(full_sets(docs, close, size), "id").groupBy("tile").applyInPandas(link, "a long, b long")
     placed = sets.select("doc_id", "n", "id").join(connected(links), "id", "left").withColumn("group", F.coalesce("component", "id"))
     first = placed.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("first"))
     return placed.join(first, "group", "left").select(
         "doc_id", F.col("n").cast("long").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
 
-def gathered(close: DataFrame) -> DataFrame:
-    """``tile, id, leaders``: all comparisons of a document in one tile, so that its full set is sent once.
-
-    Documents that hang together by their leaders share a tile. Where they are more
-    than a task compares, they stay in the tiles that they have.
-    """
-    hung = connected(close.select(F.col("id").alias("a"), F.col("leader").alias("b")))
-    placed = close.join(hung, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("component").agg(F.count_distinct("id").alias("members"))
-    small = F.concat(F.lit("together/"), F.pmod(F.xxhash64("component"), F.lit(close.count() // BLOCK + 1)))
-    tile = F.when(F.col("members") <= BLOCK, small).otherwise(F.col("tile"))
-    return placed.join(sizes, "component").groupBy(tile.alias("tile"), "id").agg(F.collect_set("leader").alias("leaders"))
-
-
 def full_sets(docs: DataFrame, close: DataFrame, size: int) -> DataFrame:
     """``id, grams`` of the sets in ``close``, made from the texts again.
 

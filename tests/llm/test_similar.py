@@ -19,6 +19,7 @@ def varied(words):
 @pytest.mark.parametrize("size, percent", [(4, 85), (5, 80)])
 def test_groups_equal_a_comparison_of_all_pairs(spark, size, percent):
     bases = [[f"w{RNG.randrange(400)}" for _ in range(RNG.randint(4, 150))] for _ in range(12)]
+    bases += [[f"w{RNG.randrange(40_000)}" for _ in range(n)] for n in (2050, 2400, 4000)]  # bitmaps of several widths
     texts = [" ".join(varied(RNG.choice(bases))) for _ in range(150)] + ["A b", "a B", "a b c", "", None, " \t"]
     sets = []
     for text in texts:
