@@ -39,9 +39,10 @@ def line_features(line: Column) -> Column:
     return F.concat(marked, F.transform(capitals, lambda t: F.concat(F.lit("CAPS_"), F.lower(t))))
 
 
-def classifier_pipeline(reg: float = 0.1, min_lines: float = 3.0) -> Pipeline:
+def classifier_pipeline(words: int, reg: float = 0.1, min_lines: float = 3.0) -> Pipeline:
+    """The pipeline with room for ``words`` different words, so that the vocabulary is never cut."""
     features = SQLTransformer(statement="SELECT * FROM __THIS__")
-    vocab = CountVectorizer(inputCol="words", outputCol="features", minDF=min_lines, binary=True)
+    vocab = CountVectorizer(inputCol="words", outputCol="features", minDF=min_lines, binary=True, vocabSize=max(words, 1))
     label = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc",
                           handleInvalid="skip")
     lr = LogisticRegression(featuresCol="features", labelCol="y", family="multinomial", regParam=reg,
@@ -62,9 +63,15 @@ def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:
     return decode.transform(model.transform(unlabelled)).drop("label")
 
 
-def fit(ratings: DataFrame) -> PipelineModel:
-    """Fit the classifier on every non-null rating."""
-    return classifier_pipeline().fit(with_features(ratings.where(F.col("label").isNotNull())))
+def count_words(ratings: DataFrame) -> int:
+    """How many different words and marks the rated lines hold."""
+    return with_features(ratings).select(F.explode("words")).distinct().count()
+
+
+def fit(ratings: DataFrame, words: int | None = None) -> PipelineModel:
+    """Fit the classifier on every non-null rating; ``words`` is at least their number of different words."""
+    rated = ratings.where(F.col("label").isNotNull())
+    return classifier_pipeline(count_words(rated) if words is None else words).fit(with_features(rated))
 
 
 def out_of_fold(ratings: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
@@ -72,7 +79,8 @@ def out_of_fold(ratings: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
     fold = F.pmod(F.xxhash64(F.col("line_id"), F.lit(seed)), F.lit(folds))
     rated = ratings.where(F.col("label").isNotNull()).withColumn("_fold", fold)
     lines = ratings.select("line_id", "line").dropDuplicates(["line_id"]).withColumn("_fold", fold)
-    parts = [predict(fit(rated.where(F.col("_fold") != k)), lines.where(F.col("_fold") == k))
+    words = count_words(rated)
+    parts = [predict(fit(rated.where(F.col("_fold") != k), words), lines.where(F.col("_fold") == k))
              .select("line_id", "predicted") for k in range(folds)]
     result = parts[0]
     for part in parts[1:]:
