@@ -4,6 +4,9 @@ Archived posts and feed messages form one stream of post versions. The state kee
 each post's winning version, of its text only the watched tokens. When a newer version
 wins, the operator passes on the old tokens with sign -1 and the new ones with +1, so
 the totals of every batch are those of the posts as they stand then.
+
+Posts with neighbouring ids share an entry of the state, because each entry costs a call
+of the state function. Ids far apart have entries of their own, with the same results.
 """
 
 from __future__ import annotations
@@ -30,7 +33,8 @@ from postflow.streaming.committed import CommittedTable, current_run, total_coun
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VERSION = ["arrived", "from_feed", "msg_offset"]  # in this order, the largest wins
-STATE = "arrived LONG, from_feed INT, msg_offset LONG, tokens STRING"
+STATE = "post_id ARRAY<LONG>, arrived ARRAY<LONG>, from_feed ARRAY<INT>, msg_offset ARRAY<LONG>, tokens ARRAY<STRING>"
+ID_BITS = 8  # ids that are equal but for so many bits share an entry of the state
 CHANGES = "sign INT, tokens STRING"
 TOTALS = "tag STRING, n BIGINT, posts BIGINT"
 
@@ -54,17 +58,18 @@ def versions(archive: DataFrame, messages: DataFrame, watch: DataFrame) -> DataF
 
 
 def keep_newest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Put a post's newest version into the state and pass on what that takes back and adds."""
-    old = state.get if state.exists else None
-    best = old
+    """Put the newest version of each post into the state and pass on what that takes back and adds."""
+    old = {post: tuple(version) for post, *version in zip(*state.get)} if state.exists else {}
+    new = dict(old)
     for rows in batches:
-        for row in zip(*(rows[c].tolist() for c in (*VERSION, "tokens"))):
-            if best is None or row[:3] > best[:3]:
-                best = row
-    if best != old:
-        state.update(tuple(best))
-        changes = [(sign, version[3]) for sign, version in ((-1, old), (1, best)) if version and version[3]]
-        if changes and (old is None or old[3] != best[3]):
+        for post, *version in zip(*(rows[c].tolist() for c in ("post_id", *VERSION, "tokens"))):
+            if post not in new or tuple(version[:3]) > new[post][:3]:
+                new[post] = tuple(version)
+    if new != old:
+        state.update(tuple(map(list, zip(*((post, *version) for post, version in new.items())))))
+        pairs = [(old[post][3] if post in old else "", version[3]) for post, version in new.items() if old.get(post) != version]
+        changes = [(sign, tokens) for pair in pairs if pair[0] != pair[1] for sign, tokens in zip((-1, 1), pair) if tokens]
+        if changes:
             yield pd.DataFrame(changes, columns=["sign", "tokens"])
 
 
@@ -93,7 +98,7 @@ class CorrectedTotals:
 
     def start(self, archive: DataFrame, messages: DataFrame, trigger: dict | None = None) -> StreamingQuery:
         """Follow streams of archived posts and of feed messages, in any order."""
-        changes = (versions(archive, messages, self.watch).groupBy("post_id")
+        changes = (versions(archive, messages, self.watch).withColumn("neighbours", F.shiftright("post_id", ID_BITS)).groupBy("neighbours")
                    .applyInPandasWithState(keep_newest, CHANGES, STATE, "append", GroupStateTimeout.NoTimeout))
         return (changes.writeStream.outputMode("append").foreachBatch(self.add).option("checkpointLocation", self.checkpoint)
                 .trigger(**(trigger or {"processingTime": BATCH_INTERVAL})).start())
