@@ -1,9 +1,9 @@
 """Time-bucketed counts: tumbling windows, running totals, spikes, lateness.
 
 Intervals are aligned to the epoch in UTC, start inclusive. Running totals
-are built on a gap-free grid of interval ends per key, so idle intervals
-appear with an unchanged total; the grid grows with the time span divided
-by the interval, not with the data.
+have a row for every interval, idle ones included. They are added up in blocks
+of intervals, so a key's whole series is never in one task, however short the
+interval and however long the time span.
 """
 
 from __future__ import annotations
@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import format_header
 
+SLOTS_PER_BLOCK = 4096  # intervals whose running totals are added up together
+
 
 def interval_seconds(interval: str) -> int:
     """Length of an interval such as '1 hour' or '2 seconds', in seconds."""
@@ -44,16 +46,39 @@ def running_totals(occurrences: DataFrame, ts_col: str, keys: tuple, interval: s
     occurrence to the interval of the last occurrence of any key:
     ``batch_time, keys…, n`` where n counts occurrences before batch_time.
     """
+    seconds = interval_seconds(interval)
     counts = windowed_counts(occurrences, ts_col, keys, interval)
     last_end = counts.agg(F.max("window_end")).scalar()
-    firsts = counts.groupBy(*keys).agg(F.min("window_end").alias("_first_end"))
-    step = F.make_dt_interval(secs=F.lit(interval_seconds(interval)))
-    grid = firsts.select(*keys, F.explode(F.sequence("_first_end", last_end, step)).alias("batch_time"))
-    per_end = counts.select(F.col("window_end").alias("batch_time"), *keys, "n")
-    filled = grid.join(per_end, ["batch_time", *keys], "left")
-    running = Window.partitionBy(*keys).orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
-    return filled.select("batch_time", *keys,
-                         F.sum(F.coalesce("n", F.lit(0))).over(running).cast("bigint").alias("n"))
+    changes = counts.select(*keys, _slot(F.col("window_end"), seconds).alias("slot"), "n").withColumn("last", _slot(last_end, seconds))
+    totals = totals_by_slot(changes, keys)
+    return totals.select(F.timestamp_seconds(F.col("slot") * seconds).alias("batch_time"), *keys, "n")
+
+
+def _slot(end: Column, seconds: int) -> Column:
+    return F.floor(F.unix_seconds(end) / seconds)
+
+
+def totals_by_slot(changes: DataFrame, keys: tuple, block: int = SLOTS_PER_BLOCK) -> DataFrame:
+    """Running totals ``keys…, slot, n`` for every slot from a key's first change to ``last``.
+
+    ``changes`` holds ``keys…, slot, n, last``, one row for each key and slot in which
+    something was added; slots are whole numbers. Sums run within blocks of slots, and
+    only one row per block is summed over a key's whole series. A total then fills the
+    slots up to the next change, again block by block.
+    """
+    placed = changes.withColumn("_block", F.floor(F.col("slot") / block))
+    blocks = placed.groupBy(*keys, "_block").agg(F.sum("n").alias("_added"), F.min("slot").alias("_first"))
+    series = Window.partitionBy(*keys).orderBy("_block")
+    carried = blocks.select(*keys, "_block", (F.sum("_added").over(series) - F.col("_added")).alias("_before"),
+                            F.lead("_first").over(series).alias("_next_block"))
+    inside = Window.partitionBy(*keys, "_block").orderBy("slot")
+    summed = placed.select(*keys, "_block", "slot", "last", F.sum("n").over(inside).alias("_sum"), F.lead("slot").over(inside).alias("_next"))
+    until = F.coalesce("_next", F.col("_next_block"), F.col("last") + 1) - 1
+    stretches = summed.join(carried, [*keys, "_block"]).select(
+        *keys, (F.col("_before") + F.col("_sum")).cast("bigint").alias("n"), F.col("slot").alias("_from"), until.alias("_until"))
+    cut = stretches.select("*", F.explode(F.sequence(F.floor(F.col("_from") / block), F.floor(F.col("_until") / block))).alias("_part"))
+    slots = F.sequence(F.greatest("_from", F.col("_part") * block), F.least("_until", F.col("_part") * block + block - 1))
+    return cut.select(*keys, F.explode(slots).alias("slot"), "n")
 
 
 def top_per_interval(history: DataFrame, k: int = 10, key: str = "tag") -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.functions.text import make_key
+from postflow.functions.text import make_key, space_tokens
 from postflow.operators.hashtags import count_tags, watched_occurrences
 from postflow.operators.lines import tokenize
 from postflow.operators.sentiment import LineClassifier, topic_sentiment_counts
@@ -15,6 +15,7 @@ from postflow.session import new_work_dir
 from postflow.sources.tables import read_table, stream_table, tag_list
 from postflow.streaming.bursts import ALERTS, start_bursts
 from postflow.streaming.corrections import CorrectedTotals
+from postflow.streaming.interval_charts import IntervalChart, IntervalCharts
 from postflow.streaming.live_charts import Chart, LiveCharts
 from postflow.streaming.running import run_until_read
 from postflow.streaming.sliding import TrendingNow
@@ -74,3 +75,32 @@ def trending_now_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     now = TrendingNow(read_table(spark, tables_dir, "lexicon"), read_table(spark, tables_dir, "modifier_words"), new_work_dir(spark, "trending_now"))
     run_until_read(now.start(stream_table(spark, tables_dir, "relay_lines")))
     return now.top()
+
+
+def line_charts(spark: SparkSession, tables_dir: str) -> list[IntervalChart]:
+    """The trending chart and the sentiment chart of relay lines, by interval."""
+    watch, stop = tag_list(spark, tables_dir, "watch"), tag_list(spark, tables_dir, "stop")
+    classifier = LineClassifier(*(read_table(spark, tables_dir, t) for t in ("topic_keywords", "lexicon", "modifier_words")))
+
+    def count_watched(lines: DataFrame) -> DataFrame:
+        tokens = lines.select("start", F.explode(space_tokens(F.col("line"))).alias("token"))
+        return count_tags(watched_occurrences(tokens, watch, stop), by=("start",)).withColumnRenamed("tag", "key")
+
+    def count_moods(lines: DataFrame) -> DataFrame:
+        counts = topic_sentiment_counts(classifier.classify(lines, "line", carry=("topic", "start")), by=("start",))
+        return counts.select("start", make_key(F.col("topic"), F.col("sentiment")).alias("key"), "n")
+
+    return [IntervalChart("trending", count_watched, top=TOP_K), IntervalChart("sentiment", count_moods, keep_history=False)]
+
+
+def stream_output_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What readers find after two runs over the relay lines, the second a fresh start.
+
+    Snapshots show the second run only, and so does the sentiment history; the trending
+    history keeps both runs: ``output, app, run, batch_id, key, n``.
+    """
+    out_dir = new_work_dir(spark, "interval_charts")
+    for run in ("first", "second"):
+        charts = IntervalCharts(spark, out_dir, line_charts(spark, tables_dir), f"{out_dir}/checkpoints/{run}")
+        run_until_read(charts.start(stream_table(spark, tables_dir, "relay_lines")))
+    return charts.shown()
