@@ -94,3 +94,14 @@ def post_fields(doc: Column) -> list[Column]:
         F.when(pair, F.try_variant_get(doc, "$.coordinates[1]", "double")).alias("lat"),
         F.try_variant_get(doc, "$.text", "string").alias("text"),
     ]
+
+
+def author_handle(doc: Column) -> Column:
+    """``user.handle`` of a message when it is a non-empty string."""
+    handle = F.try_variant_get(doc, "$.user.handle", "string")
+    return F.when((_type(doc, "$.user.handle") == "STRING") & (handle != ""), handle)
+
+
+def deleted_post(doc: Column) -> Column:
+    """The post that a deletion notice names: ``delete.status.id`` when it is an integer fitting BIGINT."""
+    return _integer(doc, "$.delete.status.id")

@@ -41,3 +41,17 @@ def upsert_posts(archive: DataFrame, feed_posts: DataFrame) -> DataFrame:
         F.max_by(F.struct(*POST_COLUMNS[1:]), order).alias("p"))
     winners = best.select("post_id", *[F.col(f"p.{c}").alias(c) for c in POST_COLUMNS[1:]])
     return untouched.unionByName(winners)
+
+
+def purge_report(notices: DataFrame, archive: DataFrame, feed_posts: DataFrame) -> DataFrame:
+    """``post_id, noticed_at, archived, feed_versions`` of every post with a deletion notice.
+
+    ``notices`` holds ``post_id, received_at``. The report tells what of a post was stored:
+    its archived row and the versions that the feed would have merged.
+    """
+    first = notices.groupBy("post_id").agg(F.min("received_at").alias("noticed_at"))
+    ids = broadcast_if_small(first.select("post_id"))
+    kept = archive.select("post_id").join(ids, "post_id", "left_semi").distinct().withColumn("_kept", F.lit(True))
+    versions = complete_posts(feed_posts).join(ids, "post_id", "left_semi").groupBy("post_id").agg(F.count(F.lit(1)).alias("_versions"))
+    return first.join(kept, "post_id", "left").join(versions, "post_id", "left").select(
+        "post_id", "noticed_at", F.col("_kept").isNotNull().alias("archived"), F.coalesce("_versions", F.lit(0)).cast("bigint").alias("feed_versions"))

@@ -7,15 +7,19 @@ lineage is cut.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.messages import author_handle, deleted_post, post_fields
 from postflow.operators import feed as FD
-from postflow.operators.archive import upsert_posts
+from postflow.operators.archive import purge_report, upsert_posts
 from postflow.operators.filters import flag_terms, in_box, in_languages
 from postflow.operators.hashtags import count_tags, rank_top, watched_occurrences
 from postflow.operators.lines import frame_lines, tokenize
+from postflow.operators.origins import influence, repost_links
 from postflow.operators.sentiment import classify_lines
 from postflow.operators.sentiment import topic_sentiment_counts as count_classified
 from postflow.params import DEFAULT_BOX, DEFAULT_LANGUAGES
@@ -129,3 +133,36 @@ def post_archive_upsert(spark: SparkSession, tables_dir: str, out_dir: str | Non
                           FD.parse_posts(_classified(spark, tables_dir)))
     merged.write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def deleted_post_purge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each deletion notice removed; writes the merged archive without those posts.
+
+    Messages are parsed once into ``messages/``. ``archive/`` holds no deleted post,
+    whether its versions came before or after the notice.
+    """
+    out_dir = out_dir or new_work_dir(spark, "purge")
+    document = F.col("_doc")
+    parsed = _classified(spark, tables_dir).select("msg_offset", "received_at", "reason", *post_fields(document), deleted_post(document).alias("deleted"))
+    parsed.write.mode("overwrite").parquet(f"{out_dir}/messages")
+    messages, archive = spark.read.parquet(f"{out_dir}/messages"), read_table(spark, tables_dir, "social_posts")
+    posts = messages.where("reason IS NULL")
+    notices = messages.where("deleted IS NOT NULL").select(F.col("deleted").alias("post_id"), "received_at")
+    upsert_posts(archive, posts).join(notices, "post_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/archive")
+    purge_report(notices, archive, posts).write.mode("overwrite").parquet(f"{out_dir}/report")
+    return spark.read.parquet(f"{out_dir}/report")
+
+
+def repost_influence(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Accounts by how much, and by how influential accounts, they are reposted."""
+    out_dir = out_dir or new_work_dir(spark, "influence")
+    posts = _classified(spark, tables_dir).where("reason IS NULL").select("msg_offset", *post_fields(F.col("_doc")), author_handle(F.col("_doc")).alias("handle"))
+    first = posts.where("post_id IS NOT NULL").groupBy("post_id").agg(F.min_by(F.struct("handle", "text"), "msg_offset").alias("post"))
+    names = (f"{out_dir}/{k}" for k in count())
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = next(names)
+        rows.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return influence(store(repost_links(first.select("post.*"))), store)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from postflow.functions.text import format_count
 from postflow.operators import hashtags as H
+from postflow.operators import origins as O
 from postflow.operators import timeline as T
 from postflow.operators.filters import flag_terms, in_box, in_languages, subscription
 from postflow.operators.lines import frame_lines, post_tokens
@@ -159,3 +160,13 @@ def hashtag_spike_hours(spark: SparkSession, tables_dir: str, min_count: int = 2
 def late_post_report(spark: SparkSession, tables_dir: str, delay_seconds: int = 600) -> DataFrame:
     """Per hour of creation: posts, posts ingested later than the delay, largest lag."""
     return T.late_posts(_posts(spark, tables_dir), delay_seconds)
+
+
+def spike_origins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether many people caused a hashtag spike, or a few accounts and copied texts."""
+    posts = _posts(spark, tables_dir).withColumns({
+        "copy_key": F.sha2("text", 256), "repost": F.col("text").startswith(O.REPOST_START)})
+    tokens = post_tokens(posts, keep=("post_id", "ts", "user_id", "copy_key", "repost"))
+    tagged = O.tag_posts(H.watched_occurrences(tokens, tag_list(spark, tables_dir, "watch"), tag_list(spark, tables_dir, "stop")))
+    hourly = tagged.groupBy("window_start", "tag").agg(F.sum("n").alias("n"))
+    return O.spike_origins(tagged, T.spike_hours(hourly).select("window_start", "tag", "n"))

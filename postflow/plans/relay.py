@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postflow.functions.text import join_lines
@@ -10,7 +10,7 @@ from postflow.operators import classifier as C
 from postflow.operators import reports as R
 from postflow.operators import topics as T
 from postflow.operators.lines import frame_lines
-from postflow.operators.sentiment import LineClassifier, classify_lines, label_lines, score_sentiment, word_lifts, word_moods
+from postflow.operators.sentiment import DEFAULT_RULES, LineClassifier, classify_lines, label_lines, score_sentiment, word_lifts, word_moods
 from postflow.operators.sentiment import topic_sentiment_counts as count_classified
 from postflow.operators.timeline import batch_headers, running_totals, windowed_counts
 from postflow.session import new_work_dir
@@ -209,3 +209,20 @@ def topic_sentiment_drivers(spark: SparkSession, tables_dir: str, min_lines: int
     out_dir = out_dir or new_work_dir(spark, "word_moods")
     word_moods(_relay(spark, tables_dir), "line", LineClassifier(*_dicts(spark, tables_dir))).write.mode("overwrite").parquet(out_dir)
     return word_lifts(spark.read.parquet(out_dir), min_lines)
+
+
+def next_lines_to_rate(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """For each topic, the k unrated lines whose score is closest to the border between two labels.
+
+    Repeated lines are counted first, so each is scored once.
+    """
+    def without_cr(table: str) -> DataFrame:
+        return read_table(spark, tables_dir, table).select(F.regexp_replace("line", r"\r\z", "").alias("line"))
+
+    lines = without_cr("relay_lines").groupBy("line").agg(F.count(F.lit(1)).alias("n"))
+    unrated = lines.join(without_cr("rated_lines"), "line", "left_anti")
+    scored = classify_lines(unrated, "line", *_dicts(spark, tables_dir), carry=("topic", "line", "n"))
+    borders = [F.abs(F.col("compound") - border) for border in (DEFAULT_RULES.pos_threshold, DEFAULT_RULES.neg_threshold)]
+    nearest = Window.partitionBy("topic").orderBy("margin", F.desc("n"), "line")
+    ranked = scored.withColumn("margin", F.round(F.least(*borders), 4)).withColumn("rank", F.row_number().over(nearest))
+    return ranked.where(F.col("rank") <= k).select("topic", "rank", "line", "n", "compound", "margin")
