@@ -32,9 +32,13 @@ def word_places(docs: DataFrame) -> DataFrame:
 
 
 def rarest_words(docs: DataFrame, windows: DataFrame) -> DataFrame:
-    """``windows`` with ``rarest`` and its ``offset``, by counts over all documents."""
+    """``windows`` with ``rarest`` and its ``offset``, by counts over all documents.
+
+    Words are counted before they meet the windows, so a task passes on each word once.
+    The join is an inner one, because Spark moves semi joins below the count.
+    """
     each = windows.select("passage", F.posexplode_outer("parts").alias("offset", "part")).withColumn("part", F.lower("part"))
-    counts = word_places(docs).select(F.lower("word").alias("part")).join(each.select("part").distinct(), "part", "left_semi").groupBy("part").count()
+    counts = word_places(docs).groupBy(F.lower("word").alias("part")).count().join(each.select("part").distinct(), "part")
     ranked = each.join(counts, "part", "left").groupBy("passage").agg(
         F.min(F.struct(F.coalesce("count", F.lit(0)), "part", "offset")).alias("least"))
     return windows.join(ranked, "passage").select("passage", F.size("parts").alias("size"), "items", F.col("least.part").alias("rarest"), F.col("least.offset").alias("offset"))
