@@ -149,3 +149,11 @@ def test_dedup_keeps_smallest_offset_across_batches_and_restarts(spark, scratch)
     dedup.start_dedup(stream, f"{scratch}/out", ONCE).awaitTermination()
     got = sorted((r.post_id, r.msg_offset, r.text) for r in spark.read.parquet(f"{scratch}/out/first_deliveries").collect())
     assert got == [(1, 3, "first"), (2, 4, "two"), (3, 10, "three")]
+
+
+def test_dedup_calls_no_python_per_post(spark, sf001, capsys):
+    messages = spark.read.parquet(f"{sf001}/feed_messages.parquet")
+    stream = spark.readStream.schema(messages.schema).option("pathGlobFilter", "feed_messages.parquet").parquet(sf001)
+    dedup.first_delivery_stream(stream).explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
