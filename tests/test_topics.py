@@ -1,11 +1,13 @@
 """Topic filtering, first-match assignment, keyword hits and dictionary checks."""
 
 import collections
+import os
 
 import duckdb
 
 from postflow.operators import topics as T
 from postflow.plans import relay as R
+from postflow.session import shared_root
 from tests import brute_force as B
 
 # A five-topic dictionary; a misspelt keyword and keywords with capitals or '#' never match.
@@ -114,3 +116,16 @@ def test_keyword_expansion_runs_several_rounds(spark):
     got = sorted(tuple(r) for r in T.expand_keywords(df, kws, "line").collect())
     assert got == B.expand_keywords(lines, [("covid", "covid", 0), ("rain", "weather", 1)])
     assert [r[2] for r in got] == [1, 2]
+
+
+def test_keyword_expansion_writes_no_more_than_its_lines(spark):
+    # Made-up lines of many words, few of them hashtags.
+    lines = [" ".join(f"w{i * j % 9973}" for j in range(300)) + " rain #a" for i in range(300)]
+
+    def written():
+        return sum(os.path.getsize(os.path.join(d, f)) for d, _, files in os.walk(shared_root(spark)) for f in files)
+    before = written()
+    df = spark.createDataFrame([(v,) for v in lines], "line STRING")
+    kws = spark.createDataFrame([("rain", "weather", 1)], "keyword STRING, topic STRING, topic_rank INT")
+    assert [tuple(r) for r in T.expand_keywords(df, kws).collect()] == [("a", "weather", 1, 300)]
+    assert written() - before < 1.5 * sum(map(len, lines))
