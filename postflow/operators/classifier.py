@@ -51,7 +51,8 @@ def classifier_pipeline(words: int, reg: float = 0.1, min_lines: float = 3.0) ->
 
 
 def with_features(df: DataFrame) -> DataFrame:
-    return df.withColumn("words", line_features(F.col("line")))
+    """``df`` with the ``words`` of each line; a table stored with its words is returned as it is."""
+    return df if "words" in df.columns else df.withColumn("words", line_features(F.col("line")))
 
 
 def predict(model: PipelineModel, lines: DataFrame) -> DataFrame:
@@ -75,10 +76,14 @@ def fit(ratings: DataFrame, words: int | None = None) -> PipelineModel:
 
 
 def out_of_fold(ratings: DataFrame, folds: int = 5, seed: int = 7) -> DataFrame:
-    """One prediction per distinct ``line_id`` from a model trained without its fold."""
+    """One prediction per distinct ``line_id`` from a model trained without its fold.
+
+    Every fold reads the ratings several times, so store large ones :func:`with_features` first.
+    """
+    ratings = with_features(ratings)
     fold = F.pmod(F.xxhash64(F.col("line_id"), F.lit(seed)), F.lit(folds))
     rated = ratings.where(F.col("label").isNotNull()).withColumn("_fold", fold)
-    lines = ratings.select("line_id", "line").dropDuplicates(["line_id"]).withColumn("_fold", fold)
+    lines = ratings.select("line_id", "words").dropDuplicates(["line_id"]).withColumn("_fold", fold)
     words = count_words(rated)
     parts = [predict(fit(rated.where(F.col("_fold") != k), words), lines.where(F.col("_fold") == k))
              .select("line_id", "predicted") for k in range(folds)]

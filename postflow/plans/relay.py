@@ -178,12 +178,14 @@ def sentiment_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame
 def sentiment_classifier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Out-of-fold predictions of a classifier learned from rated lines.
 
-    Saves the model trained on all rated lines under ``out_dir/model`` and
-    the out-of-fold accuracy under ``out_dir/accuracy``; returns
+    Saves the model trained on all rated lines under ``out_dir/model``, the
+    out-of-fold accuracy under ``out_dir/accuracy`` and the ratings with the
+    words of their lines, which every fit reads, under ``out_dir/ratings``; returns
     ``line_id, predicted`` for every distinct rated line.
     """
     out_dir = out_dir or new_work_dir(spark, "sentiment_classifier")
-    ratings = read_table(spark, tables_dir, "rated_lines")
+    C.with_features(read_table(spark, tables_dir, "rated_lines")).write.mode("overwrite").parquet(f"{out_dir}/ratings")
+    ratings = spark.read.parquet(f"{out_dir}/ratings")
     predictions = C.out_of_fold(ratings)
     predictions.write.mode("overwrite").parquet(f"{out_dir}/predictions")
     predictions = spark.read.parquet(f"{out_dir}/predictions")

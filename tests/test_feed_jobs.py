@@ -6,6 +6,7 @@ import datetime as dt
 import duckdb
 import pytest
 
+from postflow.operators import classifier
 from postflow.plans import feed, relay
 from tests import brute_force as B
 
@@ -114,6 +115,12 @@ def test_classifier_meets_the_accuracy_floor_out_of_fold(spark, sf01, tmp_path):
     assert accuracy >= 0.6
 
 
+def test_classifier_reads_stored_words(spark):
+    # A made-up rating whose stored words differ from those of its line.
+    stored = spark.createDataFrame([(1, "good day", "pos", ["kept"])], "line_id BIGINT, line STRING, label STRING, words ARRAY<STRING>")
+    assert classifier.with_features(stored).first().words == ["kept"]
+
+
 def test_topic_sentiment_by_hour_matches_plain_python(spark, tables):
     lex, boost, neg, kws = _dicts(tables)
     expected = collections.Counter()
