@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postflow.operators.hashtags import watched_occurrences
 from postflow.operators.lines import post_tokens
+from postflow.streaming.running import start_counting
 
 
 def hourly_watched_stream(posts: DataFrame, watch: DataFrame, stop: DataFrame,
@@ -38,9 +39,10 @@ def update_log_writer(path: str):
 def start_hourly(posts: DataFrame, watch: DataFrame, stop: DataFrame, out_dir: str,
                  delay: str = "1 hour", trigger: dict | None = None) -> StreamingQuery:
     counts = hourly_watched_stream(posts, watch, stop, delay)
-    return (counts.writeStream.outputMode("update").foreachBatch(update_log_writer(f"{out_dir}/updates"))
-            .option("checkpointLocation", f"{out_dir}/checkpoint")
-            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+    writer = (counts.writeStream.outputMode("update").foreachBatch(update_log_writer(f"{out_dir}/updates"))
+              .option("checkpointLocation", f"{out_dir}/checkpoint")
+              .trigger(**(trigger or {"processingTime": "2 seconds"})))
+    return start_counting(posts.sparkSession, writer)
 
 
 def current_counts(updates: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import collections
 import datetime as dt
+import glob
 import os
 
 import duckdb
@@ -71,6 +72,18 @@ def test_batches_restart_and_resume(spark, scratch, capsys):
         ("vaccines", 3), ("covid19", 2), ("deltavariant", 1)}
 
 
+def test_few_totals_take_one_state_partition_per_core(spark, scratch):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    put_file(f"{scratch}/in", "0.txt", ["#COVID19"], 1_000)
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 3))
+    try:
+        run_trending(spark, f"{scratch}/in", f"{scratch}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 3)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{scratch}/out/checkpoint/state/0/[0-9]*")) == cores
+
+
 def test_failing_output_stops_or_is_logged(spark, scratch):
     src = f"{scratch}/in"
     put_file(src, "0.txt", ["#COVID19"], 1_000)
