@@ -111,3 +111,8 @@ def test_quantiles_are_values_of_the_topic_near_the_target_rank(spark, sf001):
         for q, got in ((0.5, r.p50), (0.9, r.p90)):
             ranks = [i for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(i + 1 - q * len(values)) for i in ranks) <= 0.01 * len(values) + 1
+
+
+def test_plan_holds_each_rule_once(spark, scorer, capsys):
+    scorer.score(spark.createDataFrame([("very good",)], "line STRING"), "line").explain()
+    assert capsys.readouterr().out.upper().count("SIGNUM(") == 4  # capitals, and three words back
