@@ -49,6 +49,7 @@ class Pieces:
         own = np.array([model.get_score(i) for i in plain])
         ranks = np.array_equal(own, np.round(own))
         values = -np.log(np.maximum(-own, 0) + 2) if ranks else own
+        self.packed = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
         self.scores = dict(zip(self.ids, values.tolist()))
         self.bytes = [next(i for i in ids if model.id_to_piece(i) == f"<0x{b:02X}>") for b in range(256)]
         self.unknown = float(values.min()) - 10
@@ -68,25 +69,29 @@ class Pieces:
     def cut_short(self, words: list[str]) -> list[list[str]]:
         """Best splits of short words of similar length, all at once."""
         width = max(map(len, words))
-        codes = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width).astype(np.uint64)
+        codes = np.array(words, f"U{width}").view(np.uint32).reshape(len(words), width).T.astype(np.uint64, order="C")
         best = np.full((width + 1, len(words)), -np.inf)
         best[0], back = 0, np.ones((width + 1, len(words)), np.int8)
         for start in range(width):
             key = np.zeros(len(words), np.uint64)
             for size in range(1, min(self.longest, width - start) + 1):
-                key += codes[:, start + size - 1] * self.powers[size - 1]
+                key += codes[start + size - 1] * self.powers[size - 1]
                 keys, scores, likely = self.hashed[size - 1]
                 some = np.flatnonzero(likely[key >> TOP_BITS]) if size > 1 else np.arange(len(words))
                 at = np.searchsorted(keys, key[some])
-                score = np.where(keys[at] == key[some], scores[at], self.unknown if size == 1 else -np.inf) + best[start, some]
+                found = keys[at] == key[some]
+                if size > 1:
+                    some, at = some[found], at[found]
+                score = (scores[at] if size > 1 else np.where(found, scores[at], self.unknown)) + best[start, some]
                 better = score > best[start + size, some]
                 best[start + size, some[better]], back[start + size, some[better]] = score[better], size
         steps, out = back.T.tolist(), []
         for word, step in zip(words, steps):
             end, parts = len(word), []
             while end:
-                parts.append(word[end - step[end]:end])
-                end -= step[end]
+                start = end - step[end]
+                parts.append(word[start:end])
+                end = start
             out.append(parts[::-1])
         return out
 
@@ -108,12 +113,12 @@ class Pieces:
             end -= back[end]
         return parts[::-1]
 
-    def to_ids(self, parts: list[str]) -> tuple[int, ...]:
-        """Ids of pieces; a character without a piece becomes its UTF-8 bytes."""
+    def to_ids(self, parts: list[str]) -> bytes:
+        """Ids of pieces, four bytes each; a character without a piece becomes its UTF-8 bytes."""
         try:
-            return tuple([self.ids[p] for p in parts])
+            return b"".join([self.packed[p] for p in parts])
         except KeyError:
-            return tuple(chain.from_iterable((self.ids[p],) if p in self.ids else [self.bytes[b] for b in p.encode()] for p in parts))
+            return b"".join([self.packed[p] if p in self.packed else np.array([self.bytes[b] for b in p.encode()], np.int32).tobytes() for p in parts])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ``ids`` stand for, without the space put before it."""
@@ -150,13 +155,13 @@ class Encoder:
             split = [WORD.findall(t) for t in texts[k:k + 100]]
             if len(self.seen) > self.remember:
                 self.seen.clear()
-            new = sorted(set(chain.from_iterable(split)) - self.seen.keys(), key=len)
+            new = sorted(set(chain.from_iterable(split)).difference(self.seen), key=len)
             short = [w for w in new if len(w) <= SHORT]
             for at in range(0, len(short), 4000):
                 block = short[at:at + 4000]
                 self.seen.update(zip(block, map(self.pieces.to_ids, self.pieces.cut_short(block))))
             self.seen.update((w, self.pieces.to_ids(self.pieces.cut_long(w))) for w in new[len(short):])
-            out += [np.fromiter(chain.from_iterable(map(self.seen.__getitem__, words)), np.int32) for words in split]
+            out += [np.frombuffer(b"".join(map(self.seen.__getitem__, words)), np.int32) for words in split]
         return out
 
 
