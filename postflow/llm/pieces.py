@@ -25,6 +25,7 @@ from postflow.llm.tables import table
 
 CHUNK = 50_000     # characters; longer texts are cut
 SHORT = 40         # words up to this length are split many at a time
+REMEMBER = 500_000  # words whose splits or scores a task keeps
 WORD = re.compile(r" *[^ \n]+| +|\n+")
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 TOP_BITS = np.uint64(46)
@@ -124,15 +125,20 @@ class Pieces:
         """The text that ``ids`` stand for, without the space put before it."""
         return b"".join(map(self.text.__getitem__, ids.tolist())).decode()[1:]
 
-    def transfer(self, text: str, size: int) -> np.ndarray:
+    def transfer(self, text: str, size: int, known: dict[str, float]) -> np.ndarray:
         """Best scores from each of the first places of a chunk to each place from ``size`` on.
 
-        ``text`` is the chunk of ``size`` characters with the start of the next.
+        ``text`` is the chunk of ``size`` characters with the start of the next. ``known``
+        keeps the scores of words for further chunks.
         """
         out = np.full((self.longest, self.longest), -np.inf)
         breaks = [m.start() for m in WORD.finditer(text, self.longest) if self.longest < m.start() <= size and text[m.start() - 1] != " "]
         first, last = (breaks[0], breaks[-1]) if breaks else (len(text), len(text))
-        middle = sum(self.best_scores(w)[0][-1] for w in WORD.findall(text[first:last]))
+        words = WORD.findall(text[first:last])
+        if len(known) > REMEMBER:
+            known.clear()
+        known.update([(w, self.best_scores(w)[0][-1]) for w in set(words).difference(known)])
+        middle = sum(map(known.__getitem__, words))
         tail = self.best_scores(text[last:])[0]
         for i in range(min(self.longest, len(text) + 1)):
             head = self.best_scores(text[i:first])[0]
@@ -145,7 +151,7 @@ class Pieces:
 class Encoder:
     """Encodes texts in batches and keeps the splits of words that it has met."""
 
-    def __init__(self, pieces: Pieces, remember: int = 500_000):
+    def __init__(self, pieces: Pieces, remember: int = REMEMBER):
         self.pieces, self.remember, self.seen = pieces, remember, {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -190,7 +196,8 @@ def encode_giants(texts: DataFrame, pieces: Pieces, chunk: int) -> DataFrame:
                     yield pd.DataFrame({"key": [key], "part": [part], "size": [size], "chunk": [text[start:start + chunk + pieces.longest - 1]]})
 
     def measure(chunks: pd.Series, sizes: pd.Series) -> pd.Series:
-        return pd.Series([pieces.transfer(text, size).ravel() for text, size in zip(chunks, sizes)])
+        known: dict[str, float] = {}
+        return pd.Series([pieces.transfer(text, size, known).ravel() for text, size in zip(chunks, sizes)])
 
     def settle(documents: pd.Series) -> pd.Series:
         shape = (pieces.longest, pieces.longest)
