@@ -1,6 +1,9 @@
 """Watched hashtags, normalisation, counts, top-k and pairs against plain Python."""
 
 import collections
+import subprocess
+import sys
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import functions as F
@@ -29,6 +32,24 @@ def test_watched_cases(spark):
     assert watched_counts(spark, ["#COVID19 #vaccines"], stop=["vaccines"]) == {"covid19": 1}
 
 
+NEW_PROCESS = """
+import sys
+from postflow.operators.hashtags import watched_occurrences
+from postflow.session import build_session
+spark = build_session("new-process", "local[1]", {"spark.driver.extraJavaOptions": f"-Xlog:class+init=info:file={sys.argv[1]}"})
+tokens, stop = (spark.createDataFrame([(t,)], f"{c} STRING") for t, c in (("#CupFinal", "token"), ("x", "tag")))
+print(watched_occurrences(tokens, tokens.toDF("tag"), stop).first().tag)
+"""
+
+
+def test_ascii_tags_need_no_table_of_all_characters(tmp_path):
+    done = subprocess.run([sys.executable, "-c", NEW_PROCESS, f"{tmp_path}/classes"], capture_output=True, text=True,
+                          cwd=Path(__file__).parents[1], check=True, timeout=300)
+    started = (tmp_path / "classes").read_text()
+    assert done.stdout.split() == ["cupfinal"]
+    assert "UTF8String'" in started and "CollationAwareUTF8String'" not in started
+
+
 def _tables(path):
     c = duckdb.connect()
     posts = c.execute(f"select post_id, user_id, lang, text from '{path}/social_posts.parquet'").fetchall()

@@ -26,6 +26,11 @@ def test_space_tokens_keep_empty_pieces_tabs_and_punctuation(spark):
     assert one(spark, X.space_tokens, " a ") == ["", "a", ""]
 
 
+def test_watched_tags_are_normalised_like_all_others(spark):
+    for token in ("##CupFinal#", "#A-Z_09 x", "#ÉTÉ", "#İstanbul", "#ΟΔΟΣ", "#", "", None):
+        assert one(spark, X.norm_watched_tag, token) == one(spark, X.norm_tag, token)
+
+
 def test_norm_tag_strips_hashes_from_both_ends_only(spark):
     assert one(spark, X.norm_tag, "##CupFinal#") == "cupfinal"
     assert one(spark, X.norm_tag, "#CupFinal,") == "cupfinal,"
